@@ -363,3 +363,12 @@ def raw_to_family_report(spark: SparkSession, data_dir: str, out_dir: str | None
     wide.write.mode("overwrite").parquet(f"{out}/wide")
     mart = marts.family_mart(spark.read.parquet(f"{out}/wide"))
     return marts.ranking(mart, ["Family_Name"])
+
+
+def languoid_root_family(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each catalogue line resolved to the top of its classification tree, with the
+    number of parent steps taken and whether the chain ends at a missing parent."""
+    from riskmart.operators.tree import resolve_roots
+
+    rows = read_table(spark, data_dir, "languoids").select("line_no", "pk", "father_pk")
+    return resolve_roots(rows)

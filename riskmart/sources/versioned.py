@@ -65,3 +65,54 @@ class VersionedTable:
                 raise FileNotFoundError(f"no committed version under {self.path}")
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(self.version_path(version))
+
+
+class VersionedSet:
+    """Several tables published together as one version.
+
+    Each part is written under ``v=N/<part>``; the version counts as committed only when
+    the small ``v=N/_commit`` dataset has been written after all parts. A job that dies
+    half way leaves an uncommitted folder that readers ignore and the next attempt
+    overwrites, so the parts always agree with each other.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self._index = VersionedTable(spark, path)
+
+    def _committed(self) -> list[int]:
+        fs, root = self._index._fs_and_path(self.path)
+        if not fs.exists(root):
+            return []
+        found = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(_PREFIX):
+                marker = self._index._fs_and_path(f"{self.path}/{name}/_commit/_SUCCESS")[1]
+                if fs.exists(marker):
+                    found.append(int(name[len(_PREFIX):]))
+        return sorted(found)
+
+    def current_version(self) -> int | None:
+        committed = self._committed()
+        return committed[-1] if committed else None
+
+    def part_path(self, version: int, part: str) -> str:
+        return f"{self._index.version_path(version)}/{part}"
+
+    def publish(self, parts: dict[str, DataFrame], tag: str = "") -> int:
+        version = (self.current_version() or 0) + 1
+        for part, df in parts.items():
+            df.write.mode("overwrite").parquet(self.part_path(version, part))
+        marker = self.spark.createDataFrame([(version, tag)], "version int, tag string")
+        marker.coalesce(1).write.mode("overwrite").parquet(self.part_path(version, "_commit"))
+        return version
+
+    def read(self, part: str, schema: T.StructType | None = None) -> DataFrame:
+        version = self.current_version()
+        if version is None:
+            if schema is None:
+                raise FileNotFoundError(f"no committed version under {self.path}")
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(self.part_path(version, part))
