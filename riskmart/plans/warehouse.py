@@ -50,7 +50,7 @@ def wide_table_refresh(spark: SparkSession, data_dir: str, table_dir: str | None
     return refresh_wide_table(wide_rows(spark, data_dir), table_dir or fresh_dir(spark, "wide"))
 
 
-def risk_flag_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each wide-table row flagged 1 when its status is one of the at-risk labels."""
     wide = wide_rows(spark, data_dir)
     return wide.select("Language_ID", "Status", risk_flag(F.col("Status")).cast("int").alias("At_Risk"))
