@@ -80,10 +80,8 @@ def trace_ids(starts: DataFrame, changes: DataFrame, max_steps: int | None = Non
                 "orig", F.lit(None).cast("int").alias("final_id"), F.col("m.__c_id").cast("long").alias("deleted_at")
             )
         )
-        active = checkpoint(
-            stepped.where(F.col("m.__c_op") == "rekey").select(
-                "orig", F.col("m.__c_new").alias("cur"), F.col("m.__c_id").cast("long").alias("t"), "stop_at"
-            )
+        active = stepped.where(F.col("m.__c_op") == "rekey").select(
+            "orig", F.col("m.__c_new").alias("cur"), F.col("m.__c_id").cast("long").alias("t"), "stop_at"
         )
         if active.isEmpty():
             break

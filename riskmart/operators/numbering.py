@@ -4,22 +4,21 @@ A global ``row_number()`` over an unpartitioned window sends every row to a sing
 partition. Instead the rows are range-partitioned on the order, sorted inside each
 partition and tagged with ``monotonically_increasing_id`` (partition index in the upper
 bits, position in the lower bits). The tagged rows are checkpointed so the tags are
-computed exactly once, the per-partition row counts (one small row per partition) are
-turned into running offsets, and each row's number is its partition's offset plus its
-position. The only data broadcast is that per-partition table, whose size is the
-partition count.
+computed exactly once: without that, two reads of the same range exchange could sample
+different bounds and number rows inconsistently. The row count of each partition is
+then read back (one number per partition, as ``zipWithIndex`` does) and turned into
+running offsets, and each row's number is its partition's offset plus its position.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskmart.session import checkpoint
 
 _TAG = "__rm_tag"
 _PART = "__rm_part"
-_OFFSET = "__rm_offset"
 
 
 def _partitions_for(df: DataFrame, num_partitions: int | None) -> int:
@@ -50,11 +49,12 @@ def number_rows(
     )
     tagged = checkpoint(tagged)
     part = F.shiftright(F.col(_TAG), 33)
-    sizes = tagged.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("__rm_n"))
-    running = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(_PART, F.coalesce(F.sum("__rm_n").over(running), F.lit(0)).alias(_OFFSET))
+    sizes = dict(tagged.groupBy(part.alias(_PART)).count().collect())
+    offsets, running = [], 0
+    for p in range(n):
+        offsets.append(running)
+        running += sizes.get(p, 0)
     start_col = start if isinstance(start, Column) else F.lit(start)
-    out = tagged.join(F.broadcast(offsets), part == F.col(_PART), "inner")
-    position = F.col(_TAG) - F.shiftleft(F.col(_PART), 33)
-    number = (F.col(_OFFSET) + position + start_col).cast("int")
-    return out.withColumn(id_col, number).drop(_TAG, _PART, _OFFSET)
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), part.cast("int") + 1)
+    position = F.col(_TAG) - F.shiftleft(part, 33)
+    return tagged.withColumn(id_col, (offset + position + start_col).cast("int")).drop(_TAG)

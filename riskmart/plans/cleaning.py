@@ -267,7 +267,11 @@ def write_catalog(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str,
     paths = {name: f"{out_dir}/{name}" for name in ("duplicate_keys", "orphan_keys", "families", "genera", "languages")}
     duplicate_keys(spark, data_dir).write.mode("overwrite").parquet(paths["duplicate_keys"])
     orphan_keys(spark, data_dir).write.mode("overwrite").parquet(paths["orphan_keys"])
-    rows = cf.merged_records(src["language_records"], src["languoids"], src["geo_points"])
+    # The merged rows feed both dimensions and the language table: write them once.
+    cf.merged_records(src["language_records"], src["languoids"], src["geo_points"]).write.mode("overwrite").parquet(
+        f"{out_dir}/merged_rows"
+    )
+    rows = spark.read.parquet(f"{out_dir}/merged_rows")
     families = cf.family_dimension(rows)
     families.write.mode("overwrite").parquet(paths["families"])
     families = spark.read.parquet(paths["families"])

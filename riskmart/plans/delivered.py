@@ -80,18 +80,24 @@ def csv_bad_lines(spark: SparkSession, data_dir: str, quarantine_dir: str | None
 
 
 def csv_bad_line_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per source export: files, records after the header, and quarantined records."""
+    """Per source export: files, records after the header, and quarantined records.
+
+    Each source's files are split on their own, so the source travels with its records
+    and no join back to the file table (which a very large file would skew) is needed.
+    """
     files = _files(spark, data_dir).where(F.col("source").isin(*SOURCE_EXPORTS))
     per_file = files.groupBy("source").agg(F.count(F.lit(1)).alias("Files"))
-    records = dv.parse_with_header(files, []).where(F.col("record_no") > 0)
-    source_of = files.select("file_id", "source")
-    per_record = (
-        records.join(source_of, "file_id")
-        .groupBy("source")
-        .agg(
-            F.count(F.lit(1)).alias("Records"),
-            F.count(F.when(F.size("fields") > F.col("header_count"), F.lit(1))).alias("Bad_Records"),
-        )
+    per_record = union_all(
+        [
+            dv.parse_with_header(dv.files_of(files, s), [])
+            .where(F.col("record_no") > 0)
+            .agg(
+                F.count(F.lit(1)).alias("Records"),
+                F.count(F.when(F.size("fields") > F.col("header_count"), F.lit(1))).alias("Bad_Records"),
+            )
+            .withColumn("source", F.lit(s))
+            for s in SOURCE_EXPORTS
+        ]
     )
     return per_file.join(per_record, "source", "left").select(
         "source",

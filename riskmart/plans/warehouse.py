@@ -121,18 +121,17 @@ def analysis_reports(wide: DataFrame, export_dir: str | None = None) -> DataFram
     fam.createOrReplaceTempView(FAMILY_MART_VIEW)
     gen.createOrReplaceTempView(GENUS_MART_VIEW)
     mac.createOrReplaceTempView(MACROAREA_MART_VIEW)
+    family_ranked = marts.ranking(spark.table(FAMILY_MART_VIEW), ["Family_Name"])
     reports = {
-        "family": (marts.ranking(spark.table(FAMILY_MART_VIEW), ["Family_Name"]), "Family_Name", None),
+        "family": (family_ranked, "Family_Name", None),
         "genus": (
             marts.ranking(spark.table(GENUS_MART_VIEW), ["Family_Name", "Genus_Name"], min_total=GENUS_MIN_TOTAL),
             "Family_Name",
             "Genus_Name",
         ),
-        "high_risk": (
-            marts.ranking(spark.table(FAMILY_MART_VIEW), ["Family_Name"], above_rate=HIGH_RISK_ABOVE),
-            "Family_Name",
-            None,
-        ),
+        # Rate is the first sort key, so the high-risk rows are a prefix of the family
+        # ranking and keep their positions.
+        "high_risk": (family_ranked.where(F.col("Endangerment_Rate_Percentage") > HIGH_RISK_ABOVE), "Family_Name", None),
         "macroarea": (marts.ranking(spark.table(MACROAREA_MART_VIEW), ["Macroarea"]), "Macroarea", None),
     }
     frames = []
