@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskmart.functions import at_risk, rate_percentage
 from riskmart.operators import changes as chg
 from riskmart.operators import marts
 from riskmart.session import fresh_dir
@@ -135,3 +136,40 @@ def dimension_change_apply(spark: SparkSession, data_dir: str, out_dir: str | No
     wide = VersionedTable(spark, f"{out}/wide")
     wide.publish(marts.denormalize(tables["languages"], tables["families"], tables["genera"]))
     return tables["languages"].select("Language_ID", F.col("Family_ID").cast("int"), F.col("Genus_ID").cast("int"))
+
+
+def family_rate_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per family, the endangerment rate before and after the language change log is
+    applied, and the change in percentage points.
+
+    Both states are counted in one aggregation over the tagged union of the two wide
+    tables, so a family present on one side only still gets its row (with nulls on the
+    other side), and a null family name is one group.
+    """
+    base = read_table(spark, data_dir, "wh_languages")
+    families = read_table(spark, data_dir, "wh_families")
+    genera = read_table(spark, data_dir, "wh_genera")
+    after = chg.apply_upserts(base, chg.latest_per_key(read_table(spark, data_dir, "language_changes")))
+    tagged = (
+        marts.denormalize(base, families, genera).select("Family_Name", "Status", F.lit(True).alias("__before"))
+        .unionByName(marts.denormalize(after, families, genera).select("Family_Name", "Status", F.lit(False).alias("__before")))
+    )
+    risk = at_risk(F.col("Status"))
+    counts = tagged.groupBy("Family_Name").agg(
+        F.count(F.when(F.col("__before"), 1)).alias("Total_Before"),
+        F.count(F.when(F.col("__before") & risk, 1)).alias("Endangered_Before"),
+        F.count(F.when(~F.col("__before"), 1)).alias("Total_After"),
+        F.count(F.when(~F.col("__before") & risk, 1)).alias("Endangered_After"),
+    )
+    before_rate = rate_percentage(F.col("Endangered_Before"), F.col("Total_Before"))
+    after_rate = rate_percentage(F.col("Endangered_After"), F.col("Total_After"))
+    return counts.select(
+        "Family_Name",
+        "Total_Before",
+        "Endangered_Before",
+        before_rate.alias("Rate_Before"),
+        "Total_After",
+        "Endangered_After",
+        after_rate.alias("Rate_After"),
+        (after_rate - before_rate).cast("decimal(6,2)").alias("Rate_Change"),
+    )

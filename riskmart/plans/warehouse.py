@@ -214,3 +214,20 @@ def warehouse_load_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Check warehouse rows against keys, lengths and foreign keys; load only when clean."""
     out = out_dir or fresh_dir(spark, "load")
     return load_warehouse(warehouse_tables(spark, data_dir), f"{out}/warehouse", f"{out}/violations")
+
+
+def genus_family_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Languages whose genus is filed under a different family than the language itself.
+
+    The declared keys allow it (a language references its family and its genus
+    separately), and the genus mart then pairs a family with another family's genus; this
+    audit lists such rows. Languages without a family or genus id, or whose genus id
+    matches no genus, are not reported.
+    """
+    t = warehouse_tables(spark, data_dir)
+    genera = t["genera"].select(F.col("Genus_ID").alias("__gid"), F.col("Family_ID").alias("Genus_Family_ID"))
+    langs = t["languages"].where(F.col("Family_ID").isNotNull() & F.col("Genus_ID").isNotNull())
+    joined = langs.join(genera, F.col("Genus_ID") == F.col("__gid"), "inner")
+    return joined.where(F.col("Genus_Family_ID").isNotNull() & (F.col("Genus_Family_ID") != F.col("Family_ID"))).select(
+        "Language_ID", "Family_ID", "Genus_ID", "Genus_Family_ID"
+    )
