@@ -55,6 +55,6 @@ def number_rows(
         offsets.append(running)
         running += sizes.get(p, 0)
     start_col = start if isinstance(start, Column) else F.lit(start)
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), part.cast("int") + 1)
+    offset = F.element_at(F.lit(offsets).cast("array<bigint>"), part.cast("int") + 1)
     position = F.col(_TAG) - F.shiftleft(part, 33)
     return tagged.withColumn(id_col, (offset + position + start_col).cast("int")).drop(_TAG)

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from riskmart.functions import marker_color, popup_html
 from riskmart.operators import constraints as cs
 from riskmart.operators.quality import union_all
-from riskmart.session import fresh_dir
+from riskmart.session import checkpoint, fresh_dir
 from riskmart.sources import delivered as dv
 from riskmart.sources.tables import LANGUAGES_SCHEMA, read_table
 
@@ -107,24 +107,33 @@ def csv_bad_line_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def read_source_files(files: DataFrame, source: str) -> DataFrame:
-    """Typed rows of one source export, bound by header name (bad records diverted)."""
-    return dv.typed_source(_parsed_source(files, source), source)
+def read_source_files(files: DataFrame, source: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Typed rows of one source export, bound by header name.
+
+    Records with more fields than their header are left out; with ``quarantine_dir``
+    they are written there with their fields. The split records are checkpointed first
+    so the files are split once for both outputs.
+    """
+    parsed = _parsed_source(files, source)
+    if quarantine_dir is not None:
+        parsed = checkpoint(parsed)
+        dv.quarantine(parsed, source).write.mode("overwrite").parquet(quarantine_dir)
+    return dv.typed_source(parsed, source)
 
 
-def csv_read_languoid_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Languoid export files as the typed languoid source table."""
-    return read_source_files(_files(spark, data_dir), "languoid")
+def csv_read_languoid_files(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Languoid export files as the typed languoid source table; bad records quarantined."""
+    return read_source_files(_files(spark, data_dir), "languoid", quarantine_dir or fresh_dir(spark, "quarantine-languoid"))
 
 
-def csv_read_language_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Language-list files as the typed language source table."""
-    return read_source_files(_files(spark, data_dir), "language")
+def csv_read_language_files(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Language-list files as the typed language source table; bad records quarantined."""
+    return read_source_files(_files(spark, data_dir), "language", quarantine_dir or fresh_dir(spark, "quarantine-language"))
 
 
-def csv_read_geo_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Geography files as the typed geo source table."""
-    return read_source_files(_files(spark, data_dir), "geo")
+def csv_read_geo_files(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Geography files as the typed geo source table; bad records quarantined."""
+    return read_source_files(_files(spark, data_dir), "geo", quarantine_dir or fresh_dir(spark, "quarantine-geo"))
 
 
 def map_extract_read(spark: SparkSession, data_dir: str) -> DataFrame:

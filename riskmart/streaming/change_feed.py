@@ -12,7 +12,7 @@ The language change log is read with Structured Streaming; each micro-batch goes
 4. New family-mart counts = previous counts minus the replaced rows plus the new rows,
    summed per family; the rate is derived from the counts.
 
-Wide table, state and counts are committed together as one version (``VersionedSet``),
+Wide table, state, counts and the family mart are committed together as one version (``VersionedSet``),
 so a batch that is cut short and replayed after a restart starts from consistent parts
 and produces the same result. The stream's checkpoint makes sure every input file is
 part of exactly one committed batch.
@@ -101,7 +101,10 @@ class ChangeFeed:
             .agg(F.sum("Total_Languages").cast("long").alias("Total_Languages"), F.sum("Endangered_Languages").cast("long").alias("Endangered_Languages"))
             .where(F.col("Total_Languages") != 0)
         )
-        self.versions.publish({"wide": new_wide, "state": new_state, "counts": new_counts}, tag=str(batch_id))
+        self.versions.publish(
+            {"wide": new_wide, "state": new_state, "counts": new_counts, "family_mart": mart_from_counts(new_counts)},
+            tag=str(batch_id),
+        )
 
     def wide(self) -> DataFrame:
         if self.versions.current_version() is None:
@@ -109,9 +112,10 @@ class ChangeFeed:
         return self.versions.read("wide")
 
     def family_mart(self) -> DataFrame:
+        """The published family mart of the newest version."""
         if self.versions.current_version() is None:
             return mart_from_counts(_counts(self.wide(), 1))
-        return mart_from_counts(self.versions.read("counts"))
+        return self.versions.read("family_mart")
 
 
 def run_change_stream(
