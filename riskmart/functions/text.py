@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 # Text a raw source uses for a missing value. Only exact matches count: ' NULL', 'null',
 # 'NA' and 'nan' are kept as text.
 MISSING_TOKENS = ("", "NULL", "NaN")
+# The wider set pandas' CSV reader treats as missing by default. It erases valid values
+# such as the country code 'NA', so it is only used when asked for.
+WIDE_MISSING_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
 
 # Every code point Python's str.strip() removes: the Unicode White_Space characters plus
 # the four ASCII separators U+001C..U+001F.
@@ -44,16 +50,16 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_missing(c) -> Column:
-    """True when a text value is null or one of the missing-value tokens."""
+def is_missing(c, tokens=MISSING_TOKENS) -> Column:
+    """True when a text value is null or one of the missing-value ``tokens``."""
     c = _col(c)
-    return c.isNull() | c.isin(*MISSING_TOKENS)
+    return c.isNull() | c.isin(*tokens)
 
 
-def null_if_missing(c) -> Column:
-    """The value, or null when it is a missing-value token."""
+def null_if_missing(c, tokens=MISSING_TOKENS) -> Column:
+    """The value, or null when it is one of the missing-value ``tokens``."""
     c = _col(c)
-    return F.when(~is_missing(c), c)
+    return F.when(~is_missing(c, tokens), c)
 
 
 def missing_key(c) -> Column:

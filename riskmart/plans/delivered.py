@@ -192,19 +192,16 @@ def export_csv(df: DataFrame, path: str, columns: list[str]) -> None:
     df.select(*columns).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
 
 
-def bulk_load_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Load headed CSV by position into ``schema``: the header is skipped, a missing
-    string comes back as '' and Countrycodes keeps its first 100 characters."""
+def bulk_load_csv(spark: SparkSession, path: str, schema: T.StructType, set_exprs: dict | None = None) -> DataFrame:
+    """Load headed CSV by position into ``schema``: the header is skipped and a missing
+    string comes back as ''. ``set_exprs`` maps a column to an expression computed from
+    the loaded row (by default Countrycodes keeps its first 100 characters)."""
+    if set_exprs is None:
+        set_exprs = {"Countrycodes": F.substring(F.col("Countrycodes"), 1, COUNTRYCODES_LOAD_WIDTH)}
     df = spark.read.schema(schema).options(**_CSV_OPTIONS).option("enforceSchema", "true").csv(path)
-    out = []
-    for f in schema.fields:
-        c = F.col(f.name)
-        if isinstance(f.dataType, T.StringType):
-            c = F.coalesce(c, F.lit(""))
-        if f.name == "Countrycodes":
-            c = F.substring(c, 1, COUNTRYCODES_LOAD_WIDTH)
-        out.append(c.alias(f.name))
-    return df.select(*out)
+    strings = [F.coalesce(F.col(f.name), F.lit("")).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields]
+    loaded = df.select(*strings)
+    return loaded.withColumns(set_exprs).select(*[f.name for f in schema.fields]) if set_exprs else loaded
 
 
 def csv_export_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,13 +5,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskmart.functions import risk_flag
 from riskmart.operators import constraints as cs
 from riskmart.operators import marts
 from riskmart.operators.quality import union_all
 from riskmart.session import fresh_dir
-from riskmart.sources.tables import FAMILIES_SCHEMA, GENERA_SCHEMA, LANGUAGES_SCHEMA, read_table
+from riskmart.sources.tables import FAMILIES_SCHEMA, GENERA_SCHEMA, LANGUAGES_SCHEMA, WIDE_COLUMNS, read_table
 from riskmart.sources.versioned import VersionedTable
 
 # Names under which the marts are registered as views.
@@ -23,6 +24,31 @@ GENUS_MIN_TOTAL = 5
 HIGH_RISK_ABOVE = 50
 
 
+WAREHOUSE_SCHEMAS = {
+    "families": FAMILIES_SCHEMA,
+    "genera": GENERA_SCHEMA,
+    "languages": LANGUAGES_SCHEMA,
+}
+
+
+def init_warehouse(spark: SparkSession, warehouse_dir: str, reset: bool = False) -> dict[str, bool]:
+    """Create the typed warehouse tables and the wide table as empty first versions where
+    they are absent. With ``reset`` every table gets a new empty version; the older
+    versions stay on disk. Returns, per table, whether it exists afterwards."""
+    fields = {f.name: f for f in LANGUAGES_SCHEMA.fields}
+    fields["Family_Name"] = T.StructField("Family_Name", T.StringType())
+    fields["Genus_Name"] = T.StructField("Genus_Name", T.StringType())
+    wide_schema = T.StructType([fields[c] for c in WIDE_COLUMNS])
+    schemas = dict(WAREHOUSE_SCHEMAS, wide=wide_schema)
+    state = {}
+    for name, schema in schemas.items():
+        table = VersionedTable(spark, f"{warehouse_dir}/{name}")
+        if reset or not table.exists():
+            table.publish(spark.createDataFrame([], schema))
+        state[name] = table.exists()
+    return state
+
+
 def warehouse_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {
         "families": read_table(spark, data_dir, "wh_families"),

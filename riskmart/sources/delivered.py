@@ -50,27 +50,34 @@ GENUS_REPORT_COLUMNS = [
 ]
 
 
-def _split_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        ids, nos, recs = [], [], []
-        for file_id, body in zip(pdf["file_id"], pdf["body"]):
-            for no, rec in enumerate(split_records(body or "")):
-                ids.append(file_id)
-                nos.append(no)
-                recs.append(rec)
-                if len(ids) >= _SLICE:
-                    yield pd.DataFrame({"file_id": ids, "record_no": nos, "fields": recs})
-                    ids, nos, recs = [], [], []
-        if ids:
-            yield pd.DataFrame({"file_id": ids, "record_no": nos, "fields": recs})
-
-
-def _bound_batches(columns: list[str]):
+# The delivered dialect: separator, quote and escape characters.
+DIALECT = (",", "'", "\\")
+
+
+def _split_batches(dialect: tuple[str, str, str] = DIALECT):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            ids, nos, recs = [], [], []
+            for file_id, body in zip(pdf["file_id"], pdf["body"]):
+                for no, rec in enumerate(split_records(body or "", *dialect)):
+                    ids.append(file_id)
+                    nos.append(no)
+                    recs.append(rec)
+                    if len(ids) >= _SLICE:
+                        yield pd.DataFrame({"file_id": ids, "record_no": nos, "fields": recs})
+                        ids, nos, recs = [], [], []
+            if ids:
+                yield pd.DataFrame({"file_id": ids, "record_no": nos, "fields": recs})
+
+    return run
+
+
+def _bound_batches(columns: list[str], dialect: tuple[str, str, str] = DIALECT):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = {"file_id": [], "record_no": [], "fields": [], "header_count": [], "positions": []}
             for file_id, body in zip(pdf["file_id"], pdf["body"]):
-                records = split_records(body or "")
+                records = split_records(body or "", *dialect)
                 if not records:
                     continue
                 header = records[0]
@@ -96,15 +103,23 @@ def _spread(files: DataFrame) -> DataFrame:
     return files.select("file_id", "body").repartition(n, "file_id")
 
 
-def parse_records(files: DataFrame) -> DataFrame:
-    """Every record of every file: file_id, record_no (0 for the first record), fields."""
-    return _spread(files).mapInPandas(_split_batches, RECORDS_SCHEMA)
+def parse_records(files: DataFrame, dialect: tuple[str, str, str] = DIALECT) -> DataFrame:
+    """Every record of every file: file_id, record_no (0 for the first record), fields.
 
+    ``dialect`` is (separator, quote, escape)."""
+    return _spread(files).mapInPandas(_split_batches(dialect), RECORDS_SCHEMA)
 
-def parse_with_header(files: DataFrame, columns: list[str]) -> DataFrame:
+
+def parse_with_header(files: DataFrame, columns: list[str], dialect: tuple[str, str, str] = DIALECT) -> DataFrame:
     """Records with their file's header size and the header position of each wanted
     column (-1 when the header lacks it); record 0 is the header itself."""
-    return _spread(files).mapInPandas(_bound_batches(columns), BOUND_SCHEMA)
+    return _spread(files).mapInPandas(_bound_batches(columns, dialect), BOUND_SCHEMA)
+
+
+def trim_column_names(df: DataFrame) -> DataFrame:
+    """The same frame with surrounding white space removed from every column name, for
+    report files whose header names are padded."""
+    return df.toDF(*[c.strip() for c in df.columns])
 
 
 def field_at(fields: Column, position: Column) -> Column:

@@ -1,4 +1,5 @@
-"""Tokenizer for the delivered CSV dialect: ',' separator, ' as quote, \\ as escape.
+"""Tokenizer for the delivered CSV dialect: ',' separator, ' as quote, \\ as escape
+(other single characters can be given).
 
 Rules:
 - A leading byte-order mark is dropped.
@@ -18,12 +19,20 @@ from __future__ import annotations
 
 import re
 
-_PLAIN_RUN = re.compile(r"[^,\\\r\n]+")
-_QUOTED_RUN = re.compile(r"[^'\\]+")
 
+def _runs(sep: str, quote: str, escape: str):
+    plain = re.compile("[^" + re.escape(sep + escape) + "\\r\\n]+")
+    quoted = re.compile("[^" + re.escape(quote + escape) + "]+")
+    return plain, quoted
 
-def split_records(text: str) -> list[list[str]]:
-    """Split one file's text into records of fields."""
+
+_DEFAULT_RUNS = _runs(",", "'", "\\")
+
+
+def split_records(text: str, sep: str = ",", quote: str = "'", escape: str = "\\") -> list[list[str]]:
+    """Split one file's text into records of fields (separator, quote and escape are
+    single characters; the defaults are the delivered dialect)."""
+    plain_run, quoted_run = _DEFAULT_RUNS if (sep, quote, escape) == (",", "'", "\\") else _runs(sep, quote, escape)
     if text.startswith("\ufeff"):
         text = text[1:]
     n = len(text)
@@ -34,32 +43,32 @@ def split_records(text: str) -> list[list[str]]:
     buf: list[str] = []
     i = 0
     while True:
-        if i < n and text[i] == "'":
+        if i < n and text[i] == quote:
             i += 1
             while i < n:
-                m = _QUOTED_RUN.match(text, i)
+                m = quoted_run.match(text, i)
                 if m:
                     buf.append(m.group())
                     i = m.end()
                     continue
-                if text[i] == "\\":
-                    buf.append(text[i + 1] if i + 1 < n else "\\")
+                if text[i] == escape:
+                    buf.append(text[i + 1] if i + 1 < n else escape)
                     i += 2
-                elif i + 1 < n and text[i + 1] == "'":
-                    buf.append("'")
+                elif i + 1 < n and text[i + 1] == quote:
+                    buf.append(quote)
                     i += 2
                 else:
                     i += 1
                     break
         while i < n:
-            m = _PLAIN_RUN.match(text, i)
+            m = plain_run.match(text, i)
             if m:
                 buf.append(m.group())
                 i = m.end()
                 continue
             c = text[i]
-            if c == "\\":
-                buf.append(text[i + 1] if i + 1 < n else "\\")
+            if c == escape:
+                buf.append(text[i + 1] if i + 1 < n else escape)
                 i += 2
             elif c == "\r" and not (i + 1 < n and text[i + 1] == "\n"):
                 buf.append(c)
@@ -71,7 +80,7 @@ def split_records(text: str) -> list[list[str]]:
         if i >= n:
             records.append(fields)
             return records
-        if text[i] == ",":
+        if text[i] == sep:
             i += 1
             continue
         i += 2 if text[i] == "\r" else 1

@@ -115,3 +115,27 @@ def test_full_build_reports_match_report_from_ingested_sources(spark, data_root,
     assert sorted(map(tuple, family.collect())) == sorted(map(tuple, direct.collect()))
     ingested = spark.read.parquet(scratch + "/build/sources/language_records.parquet").count()
     assert ingested == delivered.csv_read_language_files(spark, d).count()
+
+
+def test_init_warehouse_creates_once_and_resets(spark, scratch):
+    from riskmart.plans.warehouse import init_warehouse
+    from riskmart.sources.versioned import VersionedTable
+
+    assert init_warehouse(spark, scratch + "/wh") == {"families": True, "genera": True, "languages": True, "wide": True}
+    init_warehouse(spark, scratch + "/wh")
+    assert VersionedTable(spark, scratch + "/wh/wide").versions() == [1]
+    assert VersionedTable(spark, scratch + "/wh/wide").read().columns[3:5] == ["Family_Name", "Genus_Name"]
+    init_warehouse(spark, scratch + "/wh", reset=True)
+    assert VersionedTable(spark, scratch + "/wh/families").versions() == [1, 2]
+
+
+def test_wide_token_set_and_header_trim(spark):
+    from riskmart.functions import text
+    from riskmart.sources.delivered import trim_column_names
+
+    df = spark.createDataFrame([("NA",), ("nan",), ("x",)], "v string")
+    strict = [r[0] for r in df.select(text.null_if_missing("v")).collect()]
+    wide = [r[0] for r in df.select(text.null_if_missing("v", text.WIDE_MISSING_TOKENS)).collect()]
+    assert strict == ["NA", "nan", "x"] and wide == [None, None, "x"]
+    padded = spark.createDataFrame([(1, 2)], "` Family_Name ` int, `Genus_Name ` int")
+    assert trim_column_names(padded).columns == ["Family_Name", "Genus_Name"]
