@@ -259,15 +259,16 @@ def build_genus_dimension(spark: SparkSession, data_dir: str, out_dir: str | Non
     return spark.read.parquet(out)
 
 
-def write_catalog(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    """The cleaning run: audits, three conformed tables, all written under ``out_dir``.
-
-    Returns the folder of each written table.
+def write_catalog(spark: SparkSession, data_dir: str, out_dir: str, audits: bool = True) -> dict[str, str]:
+    """The cleaning run: the key audits (repeated codes per source, codes missing from
+    the catalogue) when ``audits`` is set, and the three conformed tables, all written
+    under ``out_dir``. Returns the folder of each written table.
     """
     src = _sources(spark, data_dir)
     paths = {name: f"{out_dir}/{name}" for name in ("duplicate_keys", "orphan_keys", "families", "genera", "languages")}
-    duplicate_keys(spark, data_dir).write.mode("overwrite").parquet(paths["duplicate_keys"])
-    orphan_keys(spark, data_dir).write.mode("overwrite").parquet(paths["orphan_keys"])
+    if audits:
+        duplicate_keys(spark, data_dir).write.mode("overwrite").parquet(paths["duplicate_keys"])
+        orphan_keys(spark, data_dir).write.mode("overwrite").parquet(paths["orphan_keys"])
     # The merged rows feed both dimensions and the language table: write them once.
     cf.merged_records(src["language_records"], src["languoids"], src["geo_points"]).write.mode("overwrite").parquet(
         f"{out_dir}/merged_rows"
@@ -361,7 +362,7 @@ def raw_to_family_report(spark: SparkSession, data_dir: str, out_dir: str | None
     """Raw sources to the ranked family report: clean, write the tables, rebuild the wide
     table, then rate and rank every family."""
     out = out_dir or fresh_dir(spark, "raw-report")
-    paths = write_catalog(spark, data_dir, out)
+    paths = write_catalog(spark, data_dir, out, audits=False)
     wide = marts.denormalize(
         spark.read.parquet(paths["languages"]), spark.read.parquet(paths["families"]), spark.read.parquet(paths["genera"])
     )
