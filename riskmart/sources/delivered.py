@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskmart.functions import null_if_missing, parse_decimal_number, strip_ws
+from riskmart.sources.chunked import parse_chunked
 from riskmart.sources.dialect import header_positions, split_records
 
 RECORDS_SCHEMA = "file_id long, record_no long, fields array<string>"
@@ -103,17 +104,53 @@ def _spread(files: DataFrame) -> DataFrame:
     return files.select("file_id", "body").repartition(n, "file_id")
 
 
-def parse_records(files: DataFrame, dialect: tuple[str, str, str] = DIALECT) -> DataFrame:
+# Files longer than this many characters are split in parallel chunks of this size.
+LARGE_FILE_CHARS = 16 * 1024 * 1024
+
+
+def _by_size(files: DataFrame, chunk_size: int) -> tuple[DataFrame, DataFrame | None]:
+    """(small files, large files or None when there are none)."""
+    longer = F.length("body") > chunk_size
+    large = files.where(longer)
+    if large.select("file_id").isEmpty():
+        return files, None
+    return files.where(~longer), large
+
+
+def parse_records(files: DataFrame, dialect: tuple[str, str, str] = DIALECT, chunk_size: int = LARGE_FILE_CHARS) -> DataFrame:
     """Every record of every file: file_id, record_no (0 for the first record), fields.
 
-    ``dialect`` is (separator, quote, escape)."""
-    return _spread(files).mapInPandas(_split_batches(dialect), RECORDS_SCHEMA)
+    ``dialect`` is (separator, quote, escape). Files up to ``chunk_size`` characters are
+    split whole, one file per call; larger ones in parallel chunks (see ``chunked.py``).
+    """
+    small, large = _by_size(files, chunk_size)
+    direct = _spread(small).mapInPandas(_split_batches(dialect), RECORDS_SCHEMA)
+    if large is None:
+        return direct
+    return direct.unionByName(parse_chunked(large, chunk_size, dialect))
 
 
-def parse_with_header(files: DataFrame, columns: list[str], dialect: tuple[str, str, str] = DIALECT) -> DataFrame:
+def parse_with_header(
+    files: DataFrame, columns: list[str], dialect: tuple[str, str, str] = DIALECT, chunk_size: int = LARGE_FILE_CHARS
+) -> DataFrame:
     """Records with their file's header size and the header position of each wanted
     column (-1 when the header lacks it); record 0 is the header itself."""
-    return _spread(files).mapInPandas(_bound_batches(columns, dialect), BOUND_SCHEMA)
+    small, large = _by_size(files, chunk_size)
+    direct = _spread(small).mapInPandas(_bound_batches(columns, dialect), BOUND_SCHEMA)
+    if large is None:
+        return direct
+    records = parse_chunked(large, chunk_size, dialect)
+    headers = records.where(F.col("record_no") == 0).select("file_id", F.col("fields").alias("__header"))
+    wanted = F.array(*[F.lit(c) for c in columns]) if columns else F.array().cast("array<string>")
+    positions = F.transform(wanted, lambda c: (F.array_position(F.col("__header"), c) - 1).cast("int"))
+    bound = records.join(headers, "file_id", "inner").select(
+        "file_id",
+        "record_no",
+        "fields",
+        F.size("__header").cast("int").alias("header_count"),
+        positions.cast("array<int>").alias("positions"),
+    )
+    return direct.unionByName(bound)
 
 
 def trim_column_names(df: DataFrame) -> DataFrame:

@@ -29,22 +29,35 @@ def _runs(sep: str, quote: str, escape: str):
 _DEFAULT_RUNS = _runs(",", "'", "\\")
 
 
-def split_records(text: str, sep: str = ",", quote: str = "'", escape: str = "\\") -> list[list[str]]:
-    """Split one file's text into records of fields (separator, quote and escape are
-    single characters; the defaults are the delivered dialect)."""
+# Where a piece of text starts: at a record start, inside a quoted field, or inside an
+# unquoted field (after an escaped line break).
+START, QUOTED, FIELD = 0, 1, 2
+
+
+def scan(text: str, state: int = START, sep: str = ",", quote: str = "'", escape: str = "\\"):
+    """Split text that begins in ``state`` into pieces of records.
+
+    Returns (pieces, exit_state). Each piece is (fields, starts_record, ends_record): the
+    first piece does not start a record when ``state`` is not START, and the last piece
+    does not end one when the text stops inside a record (exit_state is then QUOTED or
+    FIELD). A whole file is text that begins at START and whose end closes any record.
+    """
     plain_run, quoted_run = _DEFAULT_RUNS if (sep, quote, escape) == (",", "'", "\\") else _runs(sep, quote, escape)
-    if text.startswith("\ufeff"):
-        text = text[1:]
     n = len(text)
-    records: list[list[str]] = []
+    pieces: list = []
     if n == 0:
-        return records
+        return pieces, state
     fields: list[str] = []
     buf: list[str] = []
+    starts = state == START
     i = 0
+    mode = state
     while True:
-        if i < n and text[i] == quote:
+        if mode == START and i < n and text[i] == quote:
             i += 1
+            mode = QUOTED
+        if mode == QUOTED:
+            closed = False
             while i < n:
                 m = quoted_run.match(text, i)
                 if m:
@@ -59,35 +72,73 @@ def split_records(text: str, sep: str = ",", quote: str = "'", escape: str = "\\
                     i += 2
                 else:
                     i += 1
+                    closed = True
                     break
+            if not closed:
+                fields.append("".join(buf))
+                pieces.append((fields, starts, False))
+                return pieces, QUOTED
+        escaped_break = False
         while i < n:
             m = plain_run.match(text, i)
             if m:
                 buf.append(m.group())
                 i = m.end()
+                escaped_break = False
                 continue
             c = text[i]
             if c == escape:
-                buf.append(text[i + 1] if i + 1 < n else escape)
+                nxt = text[i + 1] if i + 1 < n else escape
+                buf.append(nxt)
+                escaped_break = nxt == "\n"
                 i += 2
             elif c == "\r" and not (i + 1 < n and text[i + 1] == "\n"):
                 buf.append(c)
+                escaped_break = False
                 i += 1
             else:
                 break
         fields.append("".join(buf))
         buf = []
         if i >= n:
-            records.append(fields)
-            return records
+            if escaped_break:
+                pieces.append((fields, starts, False))
+                return pieces, FIELD
+            pieces.append((fields, starts, True))
+            return pieces, START
         if text[i] == sep:
             i += 1
+            mode = START
             continue
         i += 2 if text[i] == "\r" else 1
-        records.append(fields)
+        pieces.append((fields, starts, True))
         fields = []
+        starts = True
+        mode = START
         if i >= n:
-            return records
+            return pieces, START
+
+
+def split_records(text: str, sep: str = ",", quote: str = "'", escape: str = "\\") -> list[list[str]]:
+    """Split one file's text into records of fields (separator, quote and escape are
+    single characters; the defaults are the delivered dialect)."""
+    if text.startswith("\ufeff"):
+        text = text[1:]
+    pieces, _ = scan(text, START, sep, quote, escape)
+    return [fields for fields, _, _ in pieces]
+
+
+def cut_points(text: str, size: int) -> list[int]:
+    """Offsets that cut ``text`` into pieces of about ``size`` characters, each cut just
+    after a line feed (a piece may be longer when a line is)."""
+    cuts = [0]
+    n = len(text)
+    while cuts[-1] + size < n:
+        nl = text.find("\n", cuts[-1] + size - 1)
+        if nl < 0 or nl + 1 >= n:
+            break
+        cuts.append(nl + 1)
+    return cuts
 
 
 def header_positions(header: list[str], columns: list[str]) -> list[int]:
