@@ -21,13 +21,6 @@ _TAG = "__rm_tag"
 _PART = "__rm_part"
 
 
-def _partitions_for(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    return max(1, int(conf))
-
-
 def number_rows(
     df: DataFrame,
     order: list[Column],
@@ -41,20 +34,18 @@ def number_rows(
     reproducible. ``start`` may be an int or a Column holding a constant (for example a
     stored high-water mark plus one).
     """
-    n = _partitions_for(df, num_partitions)
-    tagged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn(_TAG, F.monotonically_increasing_id())
-    )
+    # Without an explicit count, adaptive execution sizes the range partitions from the
+    # data (coalescing keeps neighbouring ranges together, so the order holds).
+    ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
+    tagged = ranged.sortWithinPartitions(*order).withColumn(_TAG, F.monotonically_increasing_id())
     tagged = checkpoint(tagged)
     part = F.shiftright(F.col(_TAG), 33)
     sizes = dict(tagged.groupBy(part.alias(_PART)).count().collect())
     offsets, running = [], 0
-    for p in range(n):
+    for p in range(max(sizes, default=-1) + 1):
         offsets.append(running)
         running += sizes.get(p, 0)
     start_col = start if isinstance(start, Column) else F.lit(start)
-    offset = F.element_at(F.lit(offsets).cast("array<bigint>"), part.cast("int") + 1)
+    offset = F.element_at(F.lit(offsets or [0]).cast("array<bigint>"), part.cast("int") + 1)
     position = F.col(_TAG) - F.shiftleft(part, 33)
     return tagged.withColumn(id_col, (offset + position + start_col).cast("int")).drop(_TAG)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskmart.operators import marts
 from riskmart.plans import cleaning, delivered, warehouse
-from riskmart.session import fresh_dir
+from riskmart.session import checkpoint, fresh_dir
 from riskmart.sources import delivered as dv
 from riskmart.sources.tables import LANGUAGES_SCHEMA, read_table
 from riskmart.sources.versioned import VersionedTable
@@ -29,17 +29,12 @@ def ingest_files(files: DataFrame, out_dir: str) -> DataFrame:
     spark = files.sparkSession
     summary = []
     for source, table in SOURCE_TABLES.items():
-        parsed = dv.parse_with_header(dv.files_of(files, source), dv.SOURCE_COLUMNS[source])
-        parsed = parsed.persist()
-        try:
-            typed = dv.typed_source(parsed, source)
-            typed.select(export_line_no(), *dv.SOURCE_COLUMNS[source]).write.mode("overwrite").parquet(
-                f"{out_dir}/{table}.parquet"
-            )
-            bad = dv.quarantine(parsed, source)
-            bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine/{source}")
-        finally:
-            parsed.unpersist()
+        # Split once for both outputs; a checkpoint (unlike a cache) keeps the adaptive
+        # partition sizing and survives the loss of an executor.
+        parsed = checkpoint(dv.parse_with_header(dv.files_of(files, source), dv.SOURCE_COLUMNS[source]))
+        typed = dv.typed_source(parsed, source)
+        typed.select(export_line_no(), *dv.SOURCE_COLUMNS[source]).write.mode("overwrite").parquet(f"{out_dir}/{table}.parquet")
+        dv.quarantine(parsed, source).write.mode("overwrite").parquet(f"{out_dir}/quarantine/{source}")
         summary.append(
             (
                 source,

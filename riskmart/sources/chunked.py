@@ -111,8 +111,7 @@ def _pieces(dialect):
 
 
 def _spread(df: DataFrame, *cols: str) -> DataFrame:
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return df.repartition(n, *cols)
+    return df.repartition(*cols)
 
 
 def _glue(acc: Column, piece: Column) -> Column:

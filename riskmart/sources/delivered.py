@@ -99,9 +99,9 @@ def _bound_batches(columns: list[str], dialect: tuple[str, str, str] = DIALECT):
 
 
 def _spread(files: DataFrame) -> DataFrame:
-    """One task per group of files: spread the file rows by id before splitting."""
-    n = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return files.select("file_id", "body").repartition(n, "file_id")
+    """Spread the file rows by id before splitting; adaptive execution sizes the
+    partitions from the bytes of the bodies."""
+    return files.select("file_id", "body").repartition("file_id")
 
 
 # Files longer than this many characters are split in parallel chunks of this size.

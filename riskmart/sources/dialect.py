@@ -18,6 +18,13 @@ splitting is sequential within one file because a quote can span lines.
 from __future__ import annotations
 
 import re
+import sys
+
+from pyspark import cloudpickle
+
+# Ship this module with the tasks that use it, so Python workers need not have the
+# package installed (installing it or passing it with --py-files works as well).
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _runs(sep: str, quote: str, escape: str):

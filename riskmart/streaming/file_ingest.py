@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskmart.session import checkpoint
 from riskmart.sources import delivered as dv
 
 SOURCE_EXPORTS = ("languoid", "language", "geo")
@@ -27,18 +28,12 @@ class FileIngest:
         df.write.mode("overwrite").parquet(f"{self.out_dir}/{part}/batch={batch_id}")
 
     def apply_batch(self, files: DataFrame, batch_id: int) -> None:
-        files = files.select("file_id", "source", "body").persist()
-        try:
-            self._write(dv.parse_records(files), "records", batch_id)
-            for source in SOURCE_EXPORTS:
-                parsed = dv.parse_with_header(dv.files_of(files, source), dv.SOURCE_COLUMNS[source]).persist()
-                try:
-                    self._write(dv.typed_source(parsed, source), f"typed/{source}", batch_id)
-                    self._write(dv.quarantine(parsed, source), f"quarantine/{source}", batch_id)
-                finally:
-                    parsed.unpersist()
-        finally:
-            files.unpersist()
+        files = files.select("file_id", "source", "body")
+        self._write(dv.parse_records(files), "records", batch_id)
+        for source in SOURCE_EXPORTS:
+            parsed = checkpoint(dv.parse_with_header(dv.files_of(files, source), dv.SOURCE_COLUMNS[source]))
+            self._write(dv.typed_source(parsed, source), f"typed/{source}", batch_id)
+            self._write(dv.quarantine(parsed, source), f"quarantine/{source}", batch_id)
 
     def _read(self, part: str, schema: str) -> DataFrame:
         path = f"{self.out_dir}/{part}"
