@@ -45,18 +45,19 @@ _SLICE = 20000
 def _cut(size: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = {"file_id": [], "chunk_no": [], "text": []}
             for file_id, body in zip(pdf["file_id"], pdf["body"]):
                 body = body or ""
                 if body.startswith("\ufeff"):
                     body = body[1:]
                 cuts = cut_points(body, size) + [len(body)]
-                for no in range(len(cuts) - 1):
-                    out["file_id"].append(file_id)
-                    out["chunk_no"].append(no)
-                    out["text"].append(body[cuts[no] : cuts[no + 1]])
-            if out["file_id"]:
-                yield pd.DataFrame(out)
+                # One output batch per file keeps at most one file's chunks in memory.
+                yield pd.DataFrame(
+                    {
+                        "file_id": [file_id] * (len(cuts) - 1),
+                        "chunk_no": list(range(len(cuts) - 1)),
+                        "text": [body[a:b] for a, b in zip(cuts, cuts[1:])],
+                    }
+                )
 
     return run
 
