@@ -66,9 +66,24 @@ def assert_unique(df: DataFrame, keys: list[str], what: str) -> DataFrame:
     return df.withColumn("__rm_unique", guard).where("__rm_unique").drop("__rm_unique")
 
 
-def kept_source(df: DataFrame, code_col: str, order_col: str = "line_no") -> DataFrame:
-    """Key a raw source by its code and keep the first line per code."""
-    return keep_first(with_key(df, code_col), [KEY], order_col)
+def kept_source(df: DataFrame, code_col: str, order_col: str = "line_no", missing: str = "key") -> DataFrame:
+    """Key a raw source by its code and keep the first line per code.
+
+    ``missing="key"`` treats every missing code as one key value (its first line is
+    kept); ``missing="drop"`` leaves rows without a code out, for callers that
+    quarantine them with ``missing_code_rows`` instead.
+    """
+    keyed = with_key(df, code_col)
+    if missing == "drop":
+        keyed = keyed.where(F.col(KEY) != "")
+    elif missing != "key":
+        raise ValueError(f"missing must be 'key' or 'drop', not {missing!r}")
+    return keep_first(keyed, [KEY], order_col)
+
+
+def missing_code_rows(df: DataFrame, code_col: str) -> DataFrame:
+    """The rows of a raw source whose code is missing (null, '', 'NULL' or 'NaN')."""
+    return df.where(missing_key(F.col(code_col)) == "")
 
 
 def orphans(child_kept: DataFrame, parent_kept: DataFrame) -> DataFrame:

@@ -23,3 +23,13 @@ def test_first_seen_dimension(spark):
     rows = spark.createDataFrame([(0, "z"), (1, "a"), (2, "z"), (3, "m")], "line_no long, Family_Name string")
     got = sorted((r.Family_Name, r.Family_ID) for r in build_dimension(rows, ["Family_Name"], "Family_ID").collect())
     assert got == [("a", 2), ("m", 3), ("z", 1)]
+
+
+def test_dimension_under_case_and_accent_insensitive_collation(spark):
+    rows = spark.createDataFrame(
+        [(0, "Tupí"), (1, "tupi"), (2, "Aché"), (3, "TUPI"), (4, "ache")], "line_no long, Family_Name string"
+    )
+    exact = build_dimension(rows, ["Family_Name"], "Family_ID")
+    folded = build_dimension(rows, ["Family_Name"], "Family_ID", collation="UNICODE_CI_AI")
+    assert exact.count() == 5
+    assert sorted((r.Family_ID, r.Family_Name) for r in folded.collect()) == [(1, "Tupí"), (2, "Aché")]

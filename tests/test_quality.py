@@ -27,3 +27,12 @@ def test_orphans_match_missing_with_missing(spark):
     parent = kept_source(spark.createDataFrame([(0, ""), (1, "x")], "line_no long, code string"), "code")
     got = orphans(child, parent).select(reported_key().alias("k")).collect()
     assert [r.k for r in got] == ["y"]
+
+
+def test_missing_codes_can_be_left_out_and_listed(spark):
+    from riskmart.operators.quality import missing_code_rows
+
+    df = spark.createDataFrame([(0, "a"), (1, None), (2, "NaN"), (3, "a")], "line_no long, code string")
+    kept = kept_source(df, "code", missing="drop").select("line_no").collect()
+    assert [r.line_no for r in kept] == [0]
+    assert sorted(r.line_no for r in missing_code_rows(df, "code").collect()) == [1, 2]
