@@ -33,3 +33,8 @@ def test_dimension_under_case_and_accent_insensitive_collation(spark):
     folded = build_dimension(rows, ["Family_Name"], "Family_ID", collation="UNICODE_CI_AI")
     assert exact.count() == 5
     assert sorted((r.Family_ID, r.Family_Name) for r in folded.collect()) == [(1, "Tupí"), (2, "Aché")]
+
+
+def test_empty_input_numbers_nothing(spark):
+    df = spark.createDataFrame([], "k int")
+    assert number_rows(df, [F.col("k")], "n").count() == 0
