@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from riskmart.operators.quality import union_all
 
-FINDING_COLUMNS = ["table_name", "rule", "column_name", "key_value"]
-
 
 @dataclass(frozen=True)
 class TableSpec:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from riskmart.functions import clean_status_sql, marker_color, popup_html, rate_percentage, risk_flag
 from riskmart.operators.numbering import number_rows
-from riskmart.sources.tables import WIDE_COLUMNS
 
 MEASURES = ["Total_Languages", "Endangered_Languages", "Endangerment_Rate_Percentage"]
 
@@ -86,10 +85,6 @@ def ranking(mart: DataFrame, keys: list[str], min_total: int | None = None, abov
     return numbered.select("Position", *keys, *MEASURES)
 
 
-def top_k(ranked: DataFrame, k: int = 10) -> DataFrame:
-    """The first ``k`` positions of a ranked report (a distributed top-k)."""
-    return ranked.where(F.col("Position") <= k).orderBy("Position")
-
 
 def top_k_from_mart(mart: DataFrame, keys: list[str], k: int = 10, min_total: int | None = None) -> DataFrame:
     """Top ``k`` rows of a mart by rate without numbering the whole mart: Spark plans the
@@ -117,7 +112,3 @@ def map_markers(wide: DataFrame, key_cols: list[str] | None = None) -> DataFrame
         ),
         marker_color(F.col("Status")).alias("Color"),
     )
-
-
-def wide_columns(df: DataFrame) -> DataFrame:
-    return df.select(*WIDE_COLUMNS)

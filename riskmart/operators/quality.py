@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskmart.functions import missing_key, strip_ws
+from riskmart.functions import missing_key
 
 KEY = "__rm_key"
 
@@ -91,7 +91,7 @@ def orphans(child_kept: DataFrame, parent_kept: DataFrame) -> DataFrame:
     return child_kept.join(parent_kept.select(KEY), KEY, "left_anti")
 
 
-def approx_distinct(df: DataFrame, code_col: str, lg_config_k: int = 16) -> Column:
+def approx_distinct(code_col: str, lg_config_k: int = 16) -> Column:
     """HyperLogLog sketch estimate of the distinct non-missing codes.
 
     Uses the mergeable DataSketches HLL aggregate; with 2^16 buckets its relative
@@ -104,7 +104,3 @@ def approx_distinct(df: DataFrame, code_col: str, lg_config_k: int = 16) -> Colu
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
-
-
-def trimmed_name(col: str) -> Column:
-    return strip_ws(F.col(col))

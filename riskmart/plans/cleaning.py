@@ -172,7 +172,7 @@ def source_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fast HyperLogLog estimate of the distinct non-missing codes per raw source."""
     frames = [
-        df.agg(approx_distinct(df, SOURCE_KEYS[source][0]).cast("double").alias("Distinct_Codes_Estimate")).select(
+        df.agg(approx_distinct(SOURCE_KEYS[source][0]).cast("double").alias("Distinct_Codes_Estimate")).select(
             F.lit(source).alias("source"), "Distinct_Codes_Estimate"
         )
         for source, df in _sources(spark, data_dir).items()

@@ -5,18 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-RAW_TABLES = (
-    "languoids",
-    "language_records",
-    "geo_points",
-    "source_files",
-    "wh_families",
-    "wh_genera",
-    "wh_languages",
-    "language_changes",
-    "dim_changes",
-)
-
 FAMILIES_SCHEMA = T.StructType(
     [T.StructField("Family_ID", T.IntegerType()), T.StructField("Family_Name", T.StringType())]
 )

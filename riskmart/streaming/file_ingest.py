@@ -10,7 +10,6 @@ file to one batch: together each file's records land exactly once across restart
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskmart.session import checkpoint

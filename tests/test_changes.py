@@ -1,7 +1,5 @@
 from datetime import datetime
 
-from pyspark.sql import functions as F
-
 from riskmart.operators import changes as chg
 from riskmart.plans import changes as plan
 from riskmart.sources.tables import LANGUAGES_SCHEMA

@@ -1,6 +1,5 @@
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from riskmart.operators.quality import KEY, assert_unique, duplicate_keys, kept_source, orphans, reported_key, with_key
 

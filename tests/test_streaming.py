@@ -1,5 +1,5 @@
-import pandas as pd
-from pyspark.sql import functions as F
+"""Streaming jobs: a change stream equals the batch result across restarts and replays,
+and file pickup handles each file once."""
 
 from riskmart.operators import marts
 from riskmart.plans import changes as plan
