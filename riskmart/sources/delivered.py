@@ -202,6 +202,27 @@ def quarantine(parsed: DataFrame, source: str) -> DataFrame:
     )
 
 
+def files_from_paths(spark, paths: str | list[str], source: str, path_glob: str | None = None) -> DataFrame:
+    """Delivered CSV files read from storage as the file table the operators take:
+    file_id, path, source, body, modified_at.
+
+    Each file becomes one row (Spark's ``binaryFile`` reader), its bytes decoded as
+    UTF-8. ``file_id`` is a 64-bit hash of the path, so it stays the same however often
+    the files are read.
+    """
+    reader = spark.read.format("binaryFile")
+    if path_glob:
+        reader = reader.option("pathGlobFilter", path_glob)
+    raw = reader.load(paths)
+    return raw.select(
+        F.xxhash64("path").alias("file_id"),
+        "path",
+        F.lit(source).alias("source"),
+        F.decode("content", "UTF-8").alias("body"),
+        F.col("modificationTime").alias("modified_at"),
+    )
+
+
 def files_of(files: DataFrame, source: str) -> DataFrame:
     return files.where(F.col("source") == source)
 

@@ -84,3 +84,18 @@ def test_parse_counts_every_file(spark, data_root):
     local = {r.file_id: len(split_records(r.body)) for r in files.collect()}
     assert per_file == {k: v for k, v in local.items() if v}
     assert records.where(F.col("fields").isNull()).count() == 0
+
+
+def test_files_read_from_storage_parse_like_the_table(spark, data_root, scratch):
+    from pathlib import Path
+
+    table = spark.read.parquet(f"{data_root}/sf0.01/source_files.parquet").where("source = 'language'").collect()
+    folder = Path(scratch) / "language"
+    folder.mkdir()
+    for r in table:
+        (folder / f"part-{r.file_id}.csv").write_bytes(r.body.encode("utf-8"))
+    files = dv.files_from_paths(spark, str(folder), "language", path_glob="*.csv")
+    assert files.count() == len(table)
+    got = sorted(tuple(r.fields) for r in dv.parse_records(files).collect())
+    want = sorted(tuple(rec) for r in table for rec in split_records(r.body))
+    assert got == want
