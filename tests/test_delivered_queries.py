@@ -78,3 +78,65 @@ def test_report_top_genera_is_file_order_prefix(spark, data_root):
     want = {tuple(r) for fid, rs in by_file.items() for r in sorted(rs, key=lambda x: x.record_no)[:10]}
     got = {tuple(r) for r in delivered.report_top_genera(spark, d).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_parse_records_and_requote_match_plain_python(spark, data_root, folder, scratch):
+    d = f"{data_root}/{folder}"
+    files = _files(spark, d)
+    want = {(fid, no, tuple(rec)) for fid, _, body in files for no, rec in enumerate(_records(body))}
+    got = {(r.file_id, r.record_no, tuple(r.fields)) for r in delivered.csv_parse_records(spark, d).collect()}
+    assert got == want
+
+    def quote(field):
+        return '"' + field.replace('"', '""') + '"' if any(c in field for c in ',"\r\n') else field
+
+    want_text = {
+        fid: "".join(('""' if rec == [""] else ",".join(quote(f) for f in rec)) + "\r\n" for rec in _records(body))
+        for fid, _, body in files
+    }
+    got_text = {r.file_id: r.Requoted for r in delivered.csv_requote(spark, d, out_dir=scratch + "/rq").collect()}
+    assert got_text == want_text
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_genus_report_read_matches_plain_python(spark, data_root, folder):
+    from decimal import Decimal
+
+    d = f"{data_root}/{folder}"
+    integer = re.compile(r"^[+-]?[0-9]+$")
+    rate = re.compile(r"^[+-]?[0-9]{1,3}(\.[0-9]{0,2})?$")
+    want = set()
+    for fid, source, body in _files(spark, d):
+        if source != "genus_report":
+            continue
+        for no, rec in enumerate(_records(body)):
+            if no == 0 or len(rec) > 5:
+                continue
+            rec = rec + [None] * (5 - len(rec))
+            names = [None if v in (None, "") else v for v in rec[:2]]
+            counts = [int(v.strip()) if v is not None and integer.match(v.strip()) else None for v in rec[2:4]]
+            r = rec[4].strip() if rec[4] is not None else None
+            want.add((fid, no, *names, *counts, Decimal(r).quantize(Decimal("0.01")) if r is not None and rate.match(r) else None))
+    got = {tuple(r) for r in delivered.genus_report_read(spark, d).collect()}
+    assert got == want
+
+
+def test_ingest_job_writes_the_reader_tables(spark, data_root, scratch):
+    from pyspark.sql import functions as F
+
+    from riskmart.plans import build
+
+    d = f"{data_root}/sf0.01"
+    summary = {r.source: (r.Rows, r.Quarantined) for r in build.csv_ingest_job(spark, d, out_dir=scratch + "/in").collect()}
+    for source, table, reader in (
+        ("languoid", "languoids", delivered.csv_read_languoid_files),
+        ("language", "language_records", delivered.csv_read_language_files),
+        ("geo", "geo_points", delivered.csv_read_geo_files),
+    ):
+        written = spark.read.parquet(f"{scratch}/in/{table}.parquet")
+        expected = reader(spark, d).select(
+            (F.shiftleft(F.col("file_id"), 32) + F.col("record_no")).alias("line_no"), *SOURCE_COLUMNS[source]
+        )
+        assert sorted(map(tuple, written.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+        assert summary[source][1] == delivered.csv_bad_lines(spark, d).where(F.col("source") == source).count()
