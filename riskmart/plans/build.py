@@ -33,8 +33,8 @@ def ingest_files(files: DataFrame, out_dir: str) -> DataFrame:
         # partition sizing and survives the loss of an executor.
         parsed = checkpoint(dv.parse_with_header(dv.files_of(files, source), dv.SOURCE_COLUMNS[source]))
         typed = dv.typed_source(parsed, source)
-        typed.select(export_line_no(), *dv.SOURCE_COLUMNS[source]).write.mode("overwrite").parquet(f"{out_dir}/{table}.parquet")
-        dv.quarantine(parsed, source).write.mode("overwrite").parquet(f"{out_dir}/quarantine/{source}")
+        typed.select(export_line_no(), *dv.SOURCE_COLUMNS[source]).write.mode("errorifexists").parquet(f"{out_dir}/{table}.parquet")
+        dv.quarantine(parsed, source).write.mode("errorifexists").parquet(f"{out_dir}/quarantine/{source}")
         summary.append(
             (
                 source,
@@ -77,9 +77,9 @@ def full_build(files: DataFrame, out_dir: str) -> DataFrame:
         marts.denormalize(loaded["languages"], loaded["families"], loaded["genera"]), f"{out_dir}/wide"
     )
     reports = warehouse.analysis_reports(wide, export_dir=f"{out_dir}/reports")
-    reports.write.mode("overwrite").parquet(f"{out_dir}/reports_table")
+    reports.write.mode("errorifexists").parquet(f"{out_dir}/reports_table")
     warehouse.refresh_snapshot(marts.family_mart(wide), f"{out_dir}/family_snapshot")
-    marts.map_markers(wide).write.mode("overwrite").parquet(f"{out_dir}/markers")
+    marts.map_markers(wide).write.mode("errorifexists").parquet(f"{out_dir}/markers")
     return spark.read.parquet(f"{out_dir}/reports_table")
 
 

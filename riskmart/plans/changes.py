@@ -67,11 +67,11 @@ def delete_cascade(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     deleted = _deleted_families(spark, data_dir)
     families = read_table(spark, data_dir, "wh_families")
     genera = read_table(spark, data_dir, "wh_genera")
-    families.join(deleted, F.col("Family_ID") == F.col("__del"), "left_anti").write.mode("overwrite").parquet(f"{out}/families")
-    genera.join(deleted, F.col("Family_ID") == F.col("__del"), "left_semi").select("Genus_ID").write.mode("overwrite").parquet(
+    families.join(deleted, F.col("Family_ID") == F.col("__del"), "left_anti").write.mode("errorifexists").parquet(f"{out}/families")
+    genera.join(deleted, F.col("Family_ID") == F.col("__del"), "left_semi").select("Genus_ID").write.mode("errorifexists").parquet(
         f"{out}/removed_genus_ids"
     )
-    genera.join(deleted, F.col("Family_ID") == F.col("__del"), "left_anti").write.mode("overwrite").parquet(f"{out}/genera")
+    genera.join(deleted, F.col("Family_ID") == F.col("__del"), "left_anti").write.mode("errorifexists").parquet(f"{out}/genera")
     return spark.read.parquet(f"{out}/genera")
 
 
@@ -110,8 +110,8 @@ def update_cascade(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     gen_map = chg.rekey_map(chg.dimension_changes(changes, "genus", ("rekey",)))
     families = chg.remap(read_table(spark, data_dir, "wh_families"), "Family_ID", fam_map)
     genera = chg.remap(chg.remap(read_table(spark, data_dir, "wh_genera"), "Genus_ID", gen_map), "Family_ID", fam_map)
-    families.write.mode("overwrite").parquet(f"{out}/families")
-    genera.write.mode("overwrite").parquet(f"{out}/genera")
+    families.write.mode("errorifexists").parquet(f"{out}/families")
+    genera.write.mode("errorifexists").parquet(f"{out}/genera")
     langs = read_table(spark, data_dir, "wh_languages").select("Language_ID", "Family_ID", "Genus_ID")
     return chg.remap(chg.remap(langs, "Family_ID", fam_map), "Genus_ID", gen_map).select(
         "Language_ID", F.col("Family_ID").cast("int"), F.col("Genus_ID").cast("int")

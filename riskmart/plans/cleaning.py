@@ -245,7 +245,7 @@ def build_family_dimension(spark: SparkSession, data_dir: str, out_dir: str | No
     """Families numbered from 1 in first-seen order; written as the families table."""
     rows = _merged(spark, data_dir)
     out = out_dir or fresh_dir(spark, "families")
-    cf.family_dimension(rows).write.mode("overwrite").parquet(out)
+    cf.family_dimension(rows).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -255,7 +255,7 @@ def build_genus_dimension(spark: SparkSession, data_dir: str, out_dir: str | Non
     rows = _merged(spark, data_dir)
     families = cf.family_dimension(rows)
     out = out_dir or fresh_dir(spark, "genera")
-    cf.genus_dimension(rows, families).write.mode("overwrite").parquet(out)
+    cf.genus_dimension(rows, families).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -267,21 +267,21 @@ def write_catalog(spark: SparkSession, data_dir: str, out_dir: str, audits: bool
     src = _sources(spark, data_dir)
     paths = {name: f"{out_dir}/{name}" for name in ("duplicate_keys", "orphan_keys", "families", "genera", "languages")}
     if audits:
-        duplicate_keys(spark, data_dir).write.mode("overwrite").parquet(paths["duplicate_keys"])
-        orphan_keys(spark, data_dir).write.mode("overwrite").parquet(paths["orphan_keys"])
+        duplicate_keys(spark, data_dir).write.mode("errorifexists").parquet(paths["duplicate_keys"])
+        orphan_keys(spark, data_dir).write.mode("errorifexists").parquet(paths["orphan_keys"])
     # The merged rows feed both dimensions and the language table: write them once.
-    cf.merged_records(src["language_records"], src["languoids"], src["geo_points"]).write.mode("overwrite").parquet(
+    cf.merged_records(src["language_records"], src["languoids"], src["geo_points"]).write.mode("errorifexists").parquet(
         f"{out_dir}/merged_rows"
     )
     rows = spark.read.parquet(f"{out_dir}/merged_rows")
     families = cf.family_dimension(rows)
-    families.write.mode("overwrite").parquet(paths["families"])
+    families.write.mode("errorifexists").parquet(paths["families"])
     families = spark.read.parquet(paths["families"])
     genera = cf.genus_dimension(rows, families)
-    genera.write.mode("overwrite").parquet(paths["genera"])
+    genera.write.mode("errorifexists").parquet(paths["genera"])
     genera = spark.read.parquet(paths["genera"])
     languages = cf.languages_with_ids(rows, families, genera)
-    languages.select(*LANGUAGE_TABLE_COLUMNS).write.mode("overwrite").parquet(paths["languages"])
+    languages.select(*LANGUAGE_TABLE_COLUMNS).write.mode("errorifexists").parquet(paths["languages"])
     return paths
 
 
@@ -313,9 +313,9 @@ def _append_new(existing: DataFrame, new_firsts: DataFrame, id_col: str, order:
     added = number_rows(new_firsts, order, id_col, start=high + 1)
     result = existing.unionByName(added.select(*existing.columns))
     out = out_dir or fresh_dir(spark, name)
-    result.write.mode("overwrite").parquet(f"{out}/table")
+    result.write.mode("errorifexists").parquet(f"{out}/table")
     new_high = _high_water(spark.read.parquet(f"{out}/table"), id_col)
-    spark.createDataFrame([(new_high,)], f"{id_col}_high_water int").write.mode("overwrite").json(f"{out}/high_water")
+    spark.createDataFrame([(new_high,)], f"{id_col}_high_water int").write.mode("errorifexists").json(f"{out}/high_water")
     return spark.read.parquet(f"{out}/table")
 
 
@@ -366,7 +366,7 @@ def raw_to_family_report(spark: SparkSession, data_dir: str, out_dir: str | None
     wide = marts.denormalize(
         spark.read.parquet(paths["languages"]), spark.read.parquet(paths["families"]), spark.read.parquet(paths["genera"])
     )
-    wide.write.mode("overwrite").parquet(f"{out}/wide")
+    wide.write.mode("errorifexists").parquet(f"{out}/wide")
     mart = marts.family_mart(spark.read.parquet(f"{out}/wide"))
     return marts.ranking(mart, ["Family_Name"])
 

@@ -38,7 +38,7 @@ def requote_files(files: DataFrame, out_dir: str) -> DataFrame:
         lines.repartition("file_id")
         .sortWithinPartitions("file_id", "record_no")
         .select("file_id", "line")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("file_id")
         .option("lineSep", "\r\n")
         .text(out_dir)
@@ -70,7 +70,7 @@ def bad_lines(files: DataFrame, quarantine_dir: str | None = None) -> DataFrame:
     quarantined = union_all(frames)
     if quarantine_dir is None:
         return quarantined.drop("fields")
-    quarantined.write.mode("overwrite").parquet(quarantine_dir)
+    quarantined.write.mode("errorifexists").parquet(quarantine_dir)
     return files.sparkSession.read.parquet(quarantine_dir).drop("fields")
 
 
@@ -117,7 +117,7 @@ def read_source_files(files: DataFrame, source: str, quarantine_dir: str | None
     parsed = _parsed_source(files, source)
     if quarantine_dir is not None:
         parsed = checkpoint(parsed)
-        dv.quarantine(parsed, source).write.mode("overwrite").parquet(quarantine_dir)
+        dv.quarantine(parsed, source).write.mode("errorifexists").parquet(quarantine_dir)
     return dv.typed_source(parsed, source)
 
 
@@ -189,7 +189,7 @@ COUNTRYCODES_LOAD_WIDTH = 100
 
 def export_csv(df: DataFrame, path: str, columns: list[str]) -> None:
     """Write ``columns`` in that order as headed CSV (one header per part file)."""
-    df.select(*columns).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    df.select(*columns).write.mode("errorifexists").options(**_CSV_OPTIONS).csv(path)
 
 
 def bulk_load_csv(spark: SparkSession, path: str, schema: T.StructType, set_exprs: dict | None = None) -> DataFrame:
@@ -223,5 +223,5 @@ def widen_column(spark: SparkSession, data_dir: str, out_dir: str | None = None,
         raise ValueError(f"{column} holds values longer than {width} characters")
     out = out_dir or fresh_dir(spark, "languages-widened")
     widened = langs.withColumn(column, F.col(column).alias(column, metadata={"max_length": width}))
-    widened.write.mode("overwrite").parquet(out)
+    widened.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)

@@ -133,7 +133,7 @@ def top_genera(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 def map_markers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One marker per located language, written as the marker table for the map."""
     out = out_dir or fresh_dir(spark, "markers")
-    marts.map_markers(wide_rows(spark, data_dir)).write.mode("overwrite").parquet(out)
+    marts.map_markers(wide_rows(spark, data_dir)).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -163,7 +163,7 @@ def analysis_reports(wide: DataFrame, export_dir: str | None = None) -> DataFram
     frames = []
     for name, (df, g1, g2) in reports.items():
         if export_dir:
-            df.write.mode("overwrite").option("header", True).option("escape", '"').csv(f"{export_dir}/{name}")
+            df.write.mode("errorifexists").option("header", True).option("escape", '"').csv(f"{export_dir}/{name}")
         frames.append(
             df.select(
                 F.lit(name).alias("Report"),
@@ -228,7 +228,7 @@ def load_warehouse(tables: dict[str, DataFrame], warehouse_dir: str, report_dir:
     """
     spark = tables["families"].sparkSession
     loaded = as_loaded(tables)
-    cs.load_violations(loaded).write.mode("overwrite").parquet(report_dir)
+    cs.load_violations(loaded).write.mode("errorifexists").parquet(report_dir)
     findings = spark.read.parquet(report_dir)
     if findings.isEmpty():
         for name in ("families", "genera", "languages"):

@@ -45,6 +45,19 @@ class VersionedTable:
         versions = self.versions()
         return versions[-1] if versions else None
 
+    def _next_version(self) -> int:
+        """One past every version folder present, committed or not: an attempt that
+        died before committing keeps its number, and its files are never touched."""
+        fs, root = self._fs_and_path(self.path)
+        if not fs.exists(root):
+            return 1
+        numbers = [
+            int(st.getPath().getName()[len(_PREFIX):])
+            for st in fs.listStatus(root)
+            if st.isDirectory() and st.getPath().getName().startswith(_PREFIX)
+        ]
+        return max(numbers, default=0) + 1
+
     def version_path(self, version: int) -> str:
         return f"{self.path}/{_PREFIX}{version:08d}"
 
@@ -53,7 +66,7 @@ class VersionedTable:
 
     def publish(self, df: DataFrame) -> int:
         """Write ``df`` as the next version and return its number."""
-        version = (self.current_version() or 0) + 1
+        version = self._next_version()
         df.write.mode("errorifexists").parquet(self.version_path(version))
         return version
 
@@ -72,8 +85,8 @@ class VersionedSet:
 
     Each part is written under ``v=N/<part>``; the version counts as committed only when
     the small ``v=N/_commit`` dataset has been written after all parts. A job that dies
-    half way leaves an uncommitted folder that readers ignore and the next attempt
-    overwrites, so the parts always agree with each other.
+    half way leaves an uncommitted folder that readers ignore; the next attempt takes the
+    next number, so the parts of a committed version always agree with each other.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -102,11 +115,11 @@ class VersionedSet:
         return f"{self._index.version_path(version)}/{part}"
 
     def publish(self, parts: dict[str, DataFrame], tag: str = "") -> int:
-        version = (self.current_version() or 0) + 1
+        version = self._index._next_version()
         for part, df in parts.items():
-            df.write.mode("overwrite").parquet(self.part_path(version, part))
+            df.write.mode("errorifexists").parquet(self.part_path(version, part))
         marker = self.spark.createDataFrame([(version, tag)], "version int, tag string")
-        marker.coalesce(1).write.mode("overwrite").parquet(self.part_path(version, "_commit"))
+        marker.coalesce(1).write.mode("errorifexists").parquet(self.part_path(version, "_commit"))
         return version
 
     def read(self, part: str, schema: T.StructType | None = None) -> DataFrame:

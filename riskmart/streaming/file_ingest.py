@@ -2,9 +2,9 @@
 
 The table of delivered files is read as a stream; each micro-batch splits its files into
 records, appends the typed rows of each source export and diverts over-long records to
-the quarantine. Every output of a batch is written under ``batch=<id>`` and a replayed
-batch overwrites exactly its own folder, while the stream checkpoint assigns each input
-file to one batch: together each file's records land exactly once across restarts.
+the quarantine. Every output of a batch is written under ``batch=<id>``; a replayed
+batch keeps what its earlier attempt committed, while the stream checkpoint assigns each
+input file to one batch: together each file's records land exactly once across restarts.
 """
 
 from __future__ import annotations
@@ -23,8 +23,19 @@ class FileIngest:
         self.spark = spark
         self.out_dir = out_dir.rstrip("/")
 
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
     def _write(self, df: DataFrame, part: str, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.out_dir}/{part}/batch={batch_id}")
+        """Write one output of a batch. A replayed batch holds the same files, so output
+        its earlier attempt committed is kept as it is; otherwise the rows are appended
+        (an attempt that died before its commit left no visible files)."""
+        path = f"{self.out_dir}/{part}/batch={batch_id}"
+        if self._exists(f"{path}/_SUCCESS"):
+            return
+        df.write.mode("append").parquet(path)
 
     def apply_batch(self, files: DataFrame, batch_id: int) -> None:
         files = files.select("file_id", "source", "body")
