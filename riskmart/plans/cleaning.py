@@ -308,35 +308,40 @@ def _high_water(df: DataFrame, col: str) -> int:
     return int(df.agg(F.coalesce(F.max(col), F.lit(0))).first()[0])
 
 
-def _append_new(existing: DataFrame, new_firsts: DataFrame, id_col: str, order: list, out_dir: str | None, spark, name: str):
-    high = _high_water(existing, id_col)
-    added = number_rows(new_firsts, order, id_col, start=high + 1)
-    result = existing.unionByName(added.select(*existing.columns))
+def _with_new_ids(existing: DataFrame, new_firsts: DataFrame, id_col: str, order: list) -> DataFrame:
+    """``existing`` plus the ``new_firsts`` rows, numbered in ``order`` from one past the
+    largest existing id."""
+    added = number_rows(new_firsts, order, id_col, start=_high_water(existing, id_col) + 1)
+    return existing.unionByName(added.select(*existing.columns))
+
+
+def _publish_dimension(spark: SparkSession, result: DataFrame, id_col: str, out_dir: str | None, name: str) -> DataFrame:
+    """Write an appended dimension and its new high-water mark beside it."""
     out = out_dir or fresh_dir(spark, name)
     result.write.mode("errorifexists").parquet(f"{out}/table")
-    new_high = _high_water(spark.read.parquet(f"{out}/table"), id_col)
-    spark.createDataFrame([(new_high,)], f"{id_col}_high_water int").write.mode("errorifexists").json(f"{out}/high_water")
-    return spark.read.parquet(f"{out}/table")
+    table = spark.read.parquet(f"{out}/table")
+    high = _high_water(table, id_col)
+    spark.createDataFrame([(high,)], f"{id_col}_high_water int").write.mode("errorifexists").json(f"{out}/high_water")
+    return table
+
+
+def _families_with_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """wh_families plus the delivery's family names it lacks, numbered by first line."""
+    existing = read_table(spark, data_dir, "wh_families")
+    firsts = _kept_names(spark, data_dir).groupBy("Family_Name").agg(F.min("line_no").alias("__rm_first"))
+    new = firsts.join(existing.select("Family_Name"), "Family_Name", "left_anti")
+    return _with_new_ids(existing, new, "Family_ID", [F.col("__rm_first").asc()])
 
 
 def append_family_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """New family names of a delivery appended to the family dimension, continuing its id
     sequence; the new high-water mark is stored beside the table."""
-    existing = read_table(spark, data_dir, "wh_families")
-    names = _kept_names(spark, data_dir)
-    firsts = names.groupBy("Family_Name").agg(F.min("line_no").alias("__rm_first"))
-    new = firsts.join(existing.select("Family_Name"), "Family_Name", "left_anti")
-    return _append_new(existing, new, "Family_ID", [F.col("__rm_first").asc()], out_dir, spark, "families")
+    return _publish_dimension(spark, _families_with_delivery(spark, data_dir), "Family_ID", out_dir, "families")
 
 
 def _family_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Family name -> smallest id after appending the delivery's new names."""
-    existing = read_table(spark, data_dir, "wh_families")
-    names = _kept_names(spark, data_dir)
-    firsts = names.groupBy("Family_Name").agg(F.min("line_no").alias("__rm_first"))
-    new = firsts.join(existing.select("Family_Name"), "Family_Name", "left_anti")
-    added = number_rows(new, [F.col("__rm_first").asc()], "Family_ID", start=_high_water(existing, "Family_ID") + 1)
-    families = existing.unionByName(added.select("Family_ID", "Family_Name"))
+    families = _families_with_delivery(spark, data_dir)
     return families.where(F.col("Family_Name").isNotNull()).groupBy("Family_Name").agg(F.min("Family_ID").alias("Family_ID"))
 
 
@@ -347,7 +352,7 @@ def append_genus_ids(spark: SparkSession, data_dir: str, out_dir: str | None = N
     firsts = names.groupBy("Genus_Name", "Family_ID").agg(F.min("line_no").alias("__rm_first"))
     new = firsts.join(existing.select("Genus_Name", "Family_ID"), ["Genus_Name", "Family_ID"], "left_anti")
     order = [F.col("__rm_first").asc(), F.col("Genus_Name").asc(), F.col("Family_ID").asc()]
-    return _append_new(existing, new, "Genus_ID", order, out_dir, spark, "genera")
+    return _publish_dimension(spark, _with_new_ids(existing, new, "Genus_ID", order), "Genus_ID", out_dir, "genera")
 
 
 def attach_dimension_ids(spark: SparkSession, data_dir: str) -> DataFrame:
