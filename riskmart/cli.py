@@ -1,7 +1,7 @@
 """Command line: run one named query or job and write its result as Parquet.
 
     python -m riskmart family_ranking /data/delivery /data/out/family_ranking
-    spark-submit --py-files riskmart.zip -m riskmart full_build_job /data/delivery /data/out/build
+    spark-submit --py-files riskmart.zip riskmart/cli.py full_build_job /data/delivery /data/out/build
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so the master, memory and
 ``spark.checkpoint.dir`` are whatever the launcher sets. The output folder must not exist.
@@ -53,3 +53,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"riskmart-{args.query}").getOrCreate()
     run(spark, args.query, args.data_dir, args.out_dir)
+
+
+if __name__ == "__main__":
+    main()
