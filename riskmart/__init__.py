@@ -8,6 +8,8 @@ Subpackages:
                  constraint checks, change application, tree resolution.
     plans      - End-to-end jobs and the named queries built from the operators.
     streaming  - Structured Streaming jobs that keep tables current as changes arrive.
+
+Any query or job also runs from the command line: ``python -m riskmart NAME DATA OUT``.
 """
 
 __version__ = "0.1.0"
