@@ -81,3 +81,13 @@ def test_rekey_map_applies_in_order(spark):
     m = {r.orig: r.final_id for r in chg.rekey_map(chg.dimension_changes(changes, "family", ("rekey",))).collect()}
     # 1 -> 2 -> 1 -> 5, while an id that was 2 at the start becomes 1 at change 2 and 5 at change 3.
     assert m == {1: 5, 2: 5}
+
+
+def test_long_rekey_chain_and_step_cap(spark):
+    import pytest
+
+    rows = [(i, "family", "rekey", i, i + 1, T0) for i in range(1, 9)]
+    changes = chg.dimension_changes(spark.createDataFrame(rows, DIM_SCHEMA), "family", ("rekey",))
+    assert {r.orig: r.final_id for r in chg.rekey_map(changes).collect()} == {i: 9 for i in range(1, 9)}
+    with pytest.raises(ValueError):
+        chg.trace_ids(spark.createDataFrame([(1,)], "orig int"), changes, max_steps=0)
