@@ -23,11 +23,12 @@ def export_line_no() -> F.Column:
     return (F.shiftleft(F.col("file_id"), 32) + F.col("record_no")).alias("line_no")
 
 
-def ingest_files(files: DataFrame, out_dir: str) -> DataFrame:
+def ingest_files(files: DataFrame, out_dir: str, summary: bool = True) -> DataFrame | None:
     """Split, type and quarantine the three source exports; write ``<table>.parquet``
-    folders the cleaning job reads, plus ``quarantine``. Returns per-source counts."""
+    folders the cleaning job reads, plus ``quarantine``. Returns per-source counts, or
+    None when ``summary`` is off (which saves two counting jobs per source)."""
     spark = files.sparkSession
-    summary = []
+    counts = []
     for source, table in SOURCE_TABLES.items():
         # Split once for both outputs; a checkpoint (unlike a cache) keeps the adaptive
         # partition sizing and survives the loss of an executor.
@@ -35,15 +36,18 @@ def ingest_files(files: DataFrame, out_dir: str) -> DataFrame:
         typed = dv.typed_source(parsed, source)
         typed.select(export_line_no(), *dv.SOURCE_COLUMNS[source]).write.mode("errorifexists").parquet(f"{out_dir}/{table}.parquet")
         dv.quarantine(parsed, source).write.mode("errorifexists").parquet(f"{out_dir}/quarantine/{source}")
-        summary.append(
-            (
-                source,
-                table,
-                spark.read.parquet(f"{out_dir}/{table}.parquet").count(),
-                spark.read.parquet(f"{out_dir}/quarantine/{source}").count(),
+        if summary:
+            counts.append(
+                (
+                    source,
+                    table,
+                    spark.read.parquet(f"{out_dir}/{table}.parquet").count(),
+                    spark.read.parquet(f"{out_dir}/quarantine/{source}").count(),
+                )
             )
-        )
-    return spark.createDataFrame(summary, "source string, table_name string, Rows long, Quarantined long")
+    if not summary:
+        return None
+    return spark.createDataFrame(counts, "source string, table_name string, Rows long, Quarantined long")
 
 
 def csv_ingest_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -57,7 +61,7 @@ def full_build(files: DataFrame, out_dir: str) -> DataFrame:
     table, marts and reports, snapshot, markers. Returns the four ranked reports."""
     spark = files.sparkSession
     sources_dir = f"{out_dir}/sources"
-    ingest_files(files, sources_dir)
+    ingest_files(files, sources_dir, summary=False)
     catalog = cleaning.write_catalog(spark, sources_dir, f"{out_dir}/catalog")
 
     # CSV hand-off into the warehouse, as the bulk load stores the values.
