@@ -37,6 +37,7 @@ PLANES = HASHES // 64 * BITS
 #: An estimate this far below the true similarity is over four standard deviations off.
 MARGIN = 0.1
 BLOCK = 1024
+WANTED_BITS = 1 << 20
 FIRST_PARTNERS = 4
 
 _rng = np.random.default_rng(20270109)
@@ -48,9 +49,12 @@ def minima(shingles: np.ndarray) -> np.ndarray:
     """The smallest value of each hash function over a set of shingle hashes."""
     low = np.full(HASHES, 2**32 - 1, np.uint32)
     folded = (shingles >> np.uint64(32)).astype(np.uint32)
-    for start in range(0, len(folded), 2048):
-        part = folded[start : start + 2048, None] * _MULTIPLY + _ADD
-        np.minimum(low, part.min(axis=0), out=low)
+    room = np.empty((128, HASHES), np.uint32)  # small enough for the processor's cache
+    for start in range(0, len(folded), len(room)):
+        part = folded[start : start + len(room), None]
+        values = np.multiply(part, _MULTIPLY, out=room[: len(part)])
+        values += _ADD
+        np.minimum(low, values.min(axis=0), out=low)
     return low
 
 
@@ -96,12 +100,15 @@ def _signatures(width: int):
     return run
 
 
-def _sets(width: int):
+def _sets(width: int, wanted: np.ndarray):
+    """The shingle sets of documents whose place in the bitmap ``wanted`` is set."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         for batch in batches:
-            for start in range(0, len(batch), 256):
-                part = batch.slice(start, 256)
+            chosen = batch.filter(pa.array(wanted[batch.column(2).to_numpy()]))
+            for start in range(0, len(chosen), 256):
+                part = chosen.slice(start, 256)
                 found = [shingle_set(known.of(split_words(t.as_py())), width).view(np.int64) for t in part.column(1)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
 
@@ -167,12 +174,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         linkable.join(first, "set_key").where("doc_id = id").dropDuplicates(["set_key"])
         .select("id", "n_shingles", "planes", "bands")
     )
-    buckets = nodes.select("id", F.explode("bands").alias("band"))
-    lowest = buckets.groupBy("band").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = buckets.join(lowest, "band").where("a < id").select("a", F.col("id").alias("b")).distinct()
+    members = nodes.select("id", F.explode("bands").alias("band"))
+    lowest = members.groupBy("band").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
+    buckets = checkpoint(members.join(lowest, "band"))
+    pairs = buckets.where("a < id").select("a", F.col("id").alias("b")).distinct()
     groups = connected_components(_confirmed(_promising(pairs, nodes, percent), texts, width, percent))
     for partners in (FIRST_PARTNERS, None):
-        found = _apart(nodes, groups, percent, partners).distinct()
+        found = _apart(nodes, buckets, groups, percent, partners).distinct()
         links = checkpoint(_confirmed(found, texts, width, percent))
         if not links.isEmpty():
             groups = connected_components(links.unionByName(groups.select(F.col("component").alias("a"), F.col("id").alias("b"))))
@@ -206,8 +214,12 @@ def _promising(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     pairs = checkpoint(pairs)
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets(width), "id long, shingles array<long>")
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(WANTED_BITS)).cast("int")
+    # Bits of at most WANTED_BITS places keep most other texts out of the shuffle, whatever the input's size.
+    places = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).select(place.alias("place")).distinct().toArrow()
+    wanted = np.zeros(WANTED_BITS, bool)
+    wanted[places["place"].to_numpy()] = True
+    sets = texts.where("doc_id IS NOT NULL").withColumn("place", place).mapInArrow(_sets(width, wanted), "id long, shingles array<long>")
     sets = checkpoint(sets)
     both = pairs.join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
     common = F.size(F.array_intersect("set_a", "set_b"))
@@ -215,19 +227,18 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
     return both.where(100 * common >= percent * union).select("a", "b")
 
 
-def _apart(nodes: DataFrame, groups: DataFrame, percent: int, partners: int | None) -> DataFrame:
+def _apart(nodes: DataFrame, buckets: DataFrame, groups: DataFrame, percent: int, partners: int | None) -> DataFrame:
     """Candidate pairs between different components that share a bucket.
 
     A bucket is cut into blocks of about ``BLOCK`` members, and each pair of blocks is one
     group, so a group has at most about two blocks however large the bucket is.
     """
-    known = nodes.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    members = known.select("id", "component", "n_shingles", "planes", "bands", F.explode("bands").alias("band"))
+    members = buckets.select("band", "id").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     split = (
         members.groupBy("band").agg(F.min("component").alias("c0"), F.max("component").alias("c1"), F.count("*").alias("n"))
         .where("c0 != c1").select("band", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     )
-    placed = members.join(split, "band").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    placed = members.join(split, "band").join(nodes, "id").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     tile = F.transform(
         F.sequence(F.lit(0), F.col("blocks") - 1),
         lambda o: F.struct(
