@@ -45,7 +45,7 @@ def dimension_changes(changes: DataFrame, dim: str, ops: tuple[str, ...] = ("del
     )
 
 
-def trace_ids(starts: DataFrame, changes: DataFrame, max_steps: int | None = None) -> DataFrame:
+def trace_ids(starts: DataFrame, changes: DataFrame) -> DataFrame:
     """Follow ids through ordered changes.
 
     ``starts`` has ``orig`` (an id) and optionally ``stop_at`` (ignore changes with
@@ -53,8 +53,6 @@ def trace_ids(starts: DataFrame, changes: DataFrame, max_steps: int | None = Non
     applies: a rekey moves it to new_id, a delete ends it. Returns (orig, final_id,
     deleted_at) with deleted_at the change_id of the delete, null if the id survives.
     """
-    if max_steps is not None and max_steps < 1:
-        raise ValueError("max_steps must be at least 1")
     if "stop_at" not in starts.columns:
         starts = starts.withColumn("stop_at", F.lit(None).cast("long"))
     ch = changes.select(
@@ -62,11 +60,8 @@ def trace_ids(starts: DataFrame, changes: DataFrame, max_steps: int | None = Non
     )
     active = starts.select("orig", F.col("orig").alias("cur"), F.lit(-1).cast("long").alias("t"), F.col("stop_at").cast("long"))
     finished = []
-    # Every step moves an id to a strictly later change, so the loop ends once no id
-    # moves; ``max_steps`` only caps it for callers that want a bound.
-    steps = 0
-    while max_steps is None or steps < max_steps:
-        steps += 1
+    # Every step moves an id to a strictly later change, so the loop ends once no id moves.
+    while True:
         hit = active.join(
             ch,
             (F.col("cur") == F.col("__c_old"))

@@ -11,7 +11,7 @@ from riskmart.plans import cleaning, delivered, warehouse
 from riskmart.session import checkpoint, fresh_dir
 from riskmart.sources import delivered as dv
 from riskmart.sources.tables import LANGUAGES_SCHEMA, read_table
-from riskmart.sources.versioned import VersionedTable
+from riskmart.sources.versioned import VersionedSet, VersionedTable
 
 # Typed source table written for each source export.
 SOURCE_TABLES = {"languoid": "languoids", "language": "language_records", "geo": "geo_points"}
@@ -75,7 +75,7 @@ def full_build(files: DataFrame, out_dir: str) -> DataFrame:
     findings = warehouse.load_warehouse(tables, f"{out_dir}/warehouse", f"{out_dir}/load_violations")
     if not findings.isEmpty():
         raise ValueError(f"warehouse load refused; findings are in {out_dir}/load_violations")
-    loaded = {name: VersionedTable(spark, f"{out_dir}/warehouse/{name}").read() for name in ("families", "genera", "languages")}
+    loaded = {name: VersionedSet(spark, f"{out_dir}/warehouse").read(name) for name in ("families", "genera", "languages")}
 
     wide = warehouse.refresh_wide_table(
         marts.denormalize(loaded["languages"], loaded["families"], loaded["genera"]), f"{out_dir}/wide"
@@ -83,7 +83,7 @@ def full_build(files: DataFrame, out_dir: str) -> DataFrame:
     reports = warehouse.analysis_reports(wide, export_dir=f"{out_dir}/reports")
     reports.write.mode("errorifexists").parquet(f"{out_dir}/reports_table")
     warehouse.refresh_snapshot(marts.family_mart(wide), f"{out_dir}/family_snapshot")
-    marts.map_markers(wide).write.mode("errorifexists").parquet(f"{out_dir}/markers")
+    VersionedTable(spark, f"{out_dir}/markers").publish(marts.map_markers(wide))
     return spark.read.parquet(f"{out_dir}/reports_table")
 
 

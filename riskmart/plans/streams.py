@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskmart.session import fresh_dir
-from riskmart.sources.tables import read_table
+from riskmart.sources.tables import read_table, stream_path
 from riskmart.streaming.change_feed import ChangeFeed, run_change_stream
 from riskmart.streaming.file_ingest import FileIngest, run_file_stream
 
@@ -27,7 +27,7 @@ def _run_feed(spark: SparkSession, data_dir: str, out_dir: str | None) -> Change
     out = out_dir or fresh_dir(spark, "change-feed")
     feed = _feed(spark, data_dir, out)
     schema = read_table(spark, data_dir, "language_changes").schema
-    run_change_stream(feed, data_dir, schema, f"{out}/checkpoint", path_glob="language_changes.parquet")
+    run_change_stream(feed, stream_path(data_dir, "language_changes"), schema, f"{out}/checkpoint")
     return feed
 
 
@@ -46,5 +46,5 @@ def streaming_file_ingest(spark: SparkSession, data_dir: str, out_dir: str | Non
     out = out_dir or fresh_dir(spark, "file-ingest")
     ingest = FileIngest(spark, f"{out}/tables")
     schema = read_table(spark, data_dir, "source_files").schema
-    run_file_stream(ingest, data_dir, schema, f"{out}/checkpoint", path_glob="source_files.parquet")
+    run_file_stream(ingest, stream_path(data_dir, "source_files"), schema, f"{out}/checkpoint")
     return ingest.records()

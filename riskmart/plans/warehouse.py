@@ -13,7 +13,7 @@ from riskmart.operators import marts
 from riskmart.operators.quality import union_all
 from riskmart.session import fresh_dir
 from riskmart.sources.tables import FAMILIES_SCHEMA, GENERA_SCHEMA, LANGUAGES_SCHEMA, WIDE_COLUMNS, read_table
-from riskmart.sources.versioned import VersionedTable
+from riskmart.sources.versioned import VersionedSet, VersionedTable
 
 # Names under which the marts are registered as views.
 FAMILY_MART_VIEW = "family_endangerment_mart"
@@ -133,8 +133,11 @@ def top_genera(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 def map_markers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One marker per located language, written as the marker table for the map."""
     out = out_dir or fresh_dir(spark, "markers")
-    marts.map_markers(wide_rows(spark, data_dir)).write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    return refresh_snapshot(marts.map_markers(wide_rows(spark, data_dir)), out)
+
+
+#: Keeps spaces around values, and doubles quotes.
+EXPORT_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def analysis_reports(wide: DataFrame, export_dir: str | None = None) -> DataFrame:
@@ -163,7 +166,7 @@ def analysis_reports(wide: DataFrame, export_dir: str | None = None) -> DataFram
     frames = []
     for name, (df, g1, g2) in reports.items():
         if export_dir:
-            df.write.mode("errorifexists").option("header", True).option("escape", '"').csv(f"{export_dir}/{name}")
+            df.write.mode("errorifexists").options(**EXPORT_OPTIONS).csv(f"{export_dir}/{name}")
         frames.append(
             df.select(
                 F.lit(name).alias("Report"),
@@ -180,7 +183,8 @@ def analysis_reports_job(spark: SparkSession, data_dir: str, out_dir: str | None
     """Refresh the wide table, register the marts and produce the four ranked reports."""
     out = out_dir or fresh_dir(spark, "reports")
     wide = refresh_wide_table(wide_rows(spark, data_dir), f"{out}/wide")
-    return analysis_reports(wide, export_dir=f"{out}/exports")
+    version = VersionedTable(spark, f"{out}/wide").current_version()
+    return analysis_reports(wide, export_dir=f"{out}/exports/v={version:08d}")
 
 
 def refresh_snapshot(mart: DataFrame, table_dir: str) -> DataFrame:
@@ -221,18 +225,16 @@ def as_loaded(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def load_warehouse(tables: dict[str, DataFrame], warehouse_dir: str, report_dir: str) -> DataFrame:
-    """Check the tables and publish them (parents first) only when nothing is violated.
+    """Check the tables and publish them, as one version, only when nothing is violated.
 
-    The findings are written to ``report_dir`` and returned; when there are any, the
+    The findings are stored as the next version in ``report_dir`` and returned; when there are any, the
     previously published tables stay as they were.
     """
     spark = tables["families"].sparkSession
     loaded = as_loaded(tables)
-    cs.load_violations(loaded).write.mode("errorifexists").parquet(report_dir)
-    findings = spark.read.parquet(report_dir)
+    findings = refresh_snapshot(cs.load_violations(loaded), report_dir)
     if findings.isEmpty():
-        for name in ("families", "genera", "languages"):
-            VersionedTable(spark, f"{warehouse_dir}/{name}").publish(loaded[name])
+        VersionedSet(spark, warehouse_dir).publish({name: loaded[name] for name in ("families", "genera", "languages")})
     return findings
 
 

@@ -49,6 +49,16 @@ def table_path(sf_dir: str, name: str) -> str:
     return f"{sf_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(sf_dir: str, name: str) -> str:
+    """A delivered table's path for reading it as a stream.
+
+    The last letter stands in brackets, which makes the path a pattern: Spark then takes a
+    table stored as one file as well as a folder of part files.
+    """
+    path = table_path(sf_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """One delivered table of a data folder, as Parquet."""
     return spark.read.parquet(table_path(sf_dir, name))

@@ -117,7 +117,6 @@ def run_change_stream(
     schema: T.StructType,
     checkpoint_location: str,
     max_files_per_trigger: int | None = None,
-    path_glob: str | None = None,
 ):
     """Read the change files at ``changes_path`` as a stream and apply every available
     batch to ``feed`` (an ``availableNow`` run: it processes what is there and stops;
@@ -125,8 +124,6 @@ def run_change_stream(
     reader = feed.spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path_glob:
-        reader = reader.option("pathGlobFilter", path_glob)
     stream = reader.parquet(changes_path)
     query = (
         stream.writeStream.foreachBatch(feed.apply_batch)

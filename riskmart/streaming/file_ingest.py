@@ -2,19 +2,23 @@
 
 The table of delivered files is read as a stream; each micro-batch splits its files into
 records, appends the typed rows of each source export and diverts over-long records to
-the quarantine. Every output of a batch is written under ``batch=<id>``; a replayed
-batch keeps what its earlier attempt committed, while the stream checkpoint assigns each
-input file to one batch: together each file's records land exactly once across restarts.
+the quarantine. Every attempt at a batch writes to a folder of its own, and a small marker
+file commits it. Readers take committed attempts only, and a replayed batch keeps what an
+earlier attempt committed. The stream checkpoint assigns each input file to one batch, so
+each file's records land exactly once across restarts.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from riskmart.session import checkpoint
 from riskmart.sources import delivered as dv
 
+_COMMITTED = "_committed_"
 SOURCE_EXPORTS = ("languoid", "language", "geo")
 
 
@@ -23,19 +27,24 @@ class FileIngest:
         self.spark = spark
         self.out_dir = out_dir.rstrip("/")
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    def _fs_and_path(self, path: str):
+        hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+    def _committed(self, part: str, batch: str = "*") -> list[str]:
+        """The committed attempt of every matching batch."""
+        fs, pattern = self._fs_and_path(f"{self.out_dir}/{part}/batch={batch}/{_COMMITTED}*")
+        markers = [status.getPath() for status in fs.globStatus(pattern) or []]
+        return [f"{m.getParent()}/{m.getName()[len(_COMMITTED):]}" for m in markers]
 
     def _write(self, df: DataFrame, part: str, batch_id: int) -> None:
-        """Write one output of a batch. A replayed batch holds the same files, so output
-        its earlier attempt committed is kept as it is; otherwise the rows are appended
-        (an attempt that died before its commit left no visible files)."""
-        path = f"{self.out_dir}/{part}/batch={batch_id}"
-        if self._exists(f"{path}/_SUCCESS"):
+        """Write one output of a batch, unless an earlier attempt has committed it."""
+        if self._committed(part, str(batch_id)):
             return
-        df.write.mode("append").parquet(path)
+        batch, attempt = f"{self.out_dir}/{part}/batch={batch_id}", f"try-{uuid.uuid4().hex}"
+        df.write.parquet(f"{batch}/{attempt}")
+        fs, marker = self._fs_and_path(f"{batch}/{_COMMITTED}{attempt}")
+        fs.create(marker).close()
 
     def apply_batch(self, files: DataFrame, batch_id: int) -> None:
         files = files.select("file_id", "source", "body")
@@ -45,20 +54,12 @@ class FileIngest:
             self._write(dv.typed_source(parsed, source), f"typed/{source}", batch_id)
             self._write(dv.quarantine(parsed, source), f"quarantine/{source}", batch_id)
 
-    def _read(self, part: str, schema: str) -> DataFrame:
-        path = f"{self.out_dir}/{part}"
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hpath):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(path).drop("batch")
-
     def records(self) -> DataFrame:
-        return self._read("records", dv.RECORDS_SCHEMA)
+        paths = self._committed("records")
+        return self.spark.read.parquet(*paths) if paths else self.spark.createDataFrame([], dv.RECORDS_SCHEMA)
 
     def typed(self, source: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.out_dir}/typed/{source}").drop("batch")
+        return self.spark.read.parquet(*self._committed(f"typed/{source}"))
 
 
 def run_file_stream(
@@ -67,14 +68,11 @@ def run_file_stream(
     schema: T.StructType,
     checkpoint_location: str,
     max_files_per_trigger: int | None = None,
-    path_glob: str | None = None,
 ):
     """Process every delivered-file table file available at ``files_path`` and stop."""
     reader = ingest.spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path_glob:
-        reader = reader.option("pathGlobFilter", path_glob)
     query = (
         reader.parquet(files_path)
         .writeStream.foreachBatch(ingest.apply_batch)

@@ -83,11 +83,7 @@ def test_rekey_map_applies_in_order(spark):
     assert m == {1: 5, 2: 5}
 
 
-def test_long_rekey_chain_and_step_cap(spark):
-    import pytest
-
+def test_long_rekey_chain(spark):
     rows = [(i, "family", "rekey", i, i + 1, T0) for i in range(1, 9)]
     changes = chg.dimension_changes(spark.createDataFrame(rows, DIM_SCHEMA), "family", ("rekey",))
     assert {r.orig: r.final_id for r in chg.rekey_map(changes).collect()} == {i: 9 for i in range(1, 9)}
-    with pytest.raises(ValueError):
-        chg.trace_ids(spark.createDataFrame([(1,)], "orig int"), changes, max_steps=0)

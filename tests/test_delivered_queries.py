@@ -61,7 +61,7 @@ def test_typed_readers(spark, data_root, folder, source):
                 v = rec[p] if 0 <= p < len(rec) else None
                 v = None if v in MISSING else v
                 if c in ("latitude", "longitude"):
-                    v = float(v) if v is not None and NUMBER.match(v) else None
+                    v = float(v) if v is not None and NUMBER.fullmatch(v) else None
                 row.append(v)
             want.add((fid, no, *row))
     reader = {"languoid": delivered.csv_read_languoid_files, "language": delivered.csv_read_language_files, "geo": delivered.csv_read_geo_files}[source]

@@ -42,10 +42,10 @@ def test_strip_matches_python(spark):
 
 
 def test_parse_number(spark):
-    values = ["\\N", "", "x", "NaN", "1d", " 1.5 ", "-2e3", ".5", "+7.", "inf"]
+    values = ["\\N", "", "x", "NaN", "1d", " 1.5 ", "-2e3", ".5", "+7.", "inf", "12.5\n", "12.5\r"]
     plain = _one(spark, [(v,) for v in values], "v string", fx.parse_decimal_number(F.col("v")))
     trimmed = _one(spark, [(v,) for v in values], "v string", fx.parse_decimal_number(F.col("v"), trim=True))
-    assert plain == [None, None, None, None, None, None, -2000.0, 0.5, 7.0, None]
+    assert plain == [None, None, None, None, None, None, -2000.0, 0.5, 7.0, None, None, None]
     assert trimmed[5] == 1.5
 
 

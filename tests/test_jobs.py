@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from riskmart.plans import build, changes, cleaning, delivered
+from riskmart.plans import build, changes, cleaning, delivered, warehouse
 from riskmart.sources.dialect import split_records
 
 NUMBER = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
@@ -97,7 +97,7 @@ def test_map_extract_and_markers(spark, data_root, folder):
                 continue
             rec = rec + [None] * (8 - len(rec))
             text = [None if v in ("", "NULL", "NaN") else v for v in rec[:6]]
-            coords = [float(v.strip()) if v is not None and NUMBER.match(v.strip()) else None for v in rec[6:]]
+            coords = [float(v.strip()) if v is not None and NUMBER.fullmatch(v.strip()) else None for v in rec[6:]]
             want[(r.file_id, no)] = text + coords
     got = {(r.file_id, r.record_no): list(r)[2:] for r in delivered.map_extract_read(spark, d).collect()}
     assert got == want
@@ -139,3 +139,10 @@ def test_wide_token_set_and_header_trim(spark):
     assert strict == ["NA", "nan", "x"] and wide == [None, None, "x"]
     padded = spark.createDataFrame([(1, 2)], "` Family_Name ` int, `Genus_Name ` int")
     assert trim_column_names(padded).columns == ["Family_Name", "Genus_Name"]
+
+
+def test_jobs_run_again_on_the_same_folder(spark, data_root, scratch):
+    d = f"{data_root}/sf0.001"
+    for job in (warehouse.warehouse_load_job, warehouse.analysis_reports_job, warehouse.map_markers):
+        first, second = (job(spark, d, f"{scratch}/{job.__name__}").collect() for _ in range(2))
+        assert sorted(map(str, first)) == sorted(map(str, second))

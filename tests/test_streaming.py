@@ -3,6 +3,7 @@ and file pickup handles each file once."""
 
 from riskmart.operators import marts
 from riskmart.plans import changes as plan
+from riskmart.plans import streams
 from riskmart.streaming.change_feed import ChangeFeed, run_change_stream
 from riskmart.streaming.file_ingest import FileIngest, run_file_stream
 from riskmart.sources import delivered as dv
@@ -52,3 +53,21 @@ def test_file_stream_ingests_each_file_once(spark, data_root, scratch):
     assert _rows(got) == _rows(dv.parse_records(files))
     typed = ingest.typed("language")
     assert typed.count() == dv.typed_source(dv.parse_with_header(dv.files_of(files, "language"), dv.SOURCE_COLUMNS["language"]), "language").count()
+
+
+def test_streams_read_tables_of_several_parts(spark, data_root, scratch):
+    for name in ("wh_languages", "wh_families", "wh_genera", "language_changes", "source_files"):
+        table = spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet")
+        table.repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for query in (streams.change_feed_refresh, streams.streaming_file_ingest):
+        assert _rows(query(spark, scratch)) == _rows(query(spark, f"{data_root}/sf0.001"))
+
+
+def test_file_stream_ignores_uncommitted_output(spark, data_root, scratch):
+    files = spark.read.parquet(f"{data_root}/sf0.001/source_files.parquet")
+    # Left by an attempt that died after its files became visible.
+    dv.parse_records(files).write.parquet(f"{scratch}/out/records/batch=0/try-0")
+    ingest = FileIngest(spark, f"{scratch}/out")
+    for _ in range(2):
+        ingest.apply_batch(files, 0)
+    assert _rows(ingest.records()) == _rows(dv.parse_records(files))
