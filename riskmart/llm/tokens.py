@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from functools import cache
 
 import numpy as np
+import regex
 from tokenizers import Tokenizer
 
 WORD_BPE = "word_bpe_49k.json"
 TEXTS_AT_ONCE = 256
 _MAX_WORDS_KEPT = 1_000_000
+_PLAIN = re.compile(rb"[!-~]+").fullmatch
 
 
 def tokenizer_path(name: str = WORD_BPE) -> str:
@@ -21,27 +25,43 @@ def tokenizer_path(name: str = WORD_BPE) -> str:
 class WordEncoder(dict):
     """Encodes texts word by word and remembers each word's ids.
 
-    Gives the ids of encoding the whole text for tokenizers whose tokens never span white
-    space. Maps a UTF-8 word to its ids as little-endian unsigned 32-bit integers. Emptied
-    when it grows large.
+    Gives the ids of encoding the whole text for tokenizers that lower-case, split words by a
+    pattern and never join what white space parts. Maps a UTF-8 word to its ids as
+    little-endian unsigned 32-bit integers. Emptied when it grows large.
     """
 
     def __init__(self, path: str):
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks are the parallelism
         self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
+        steps = json.loads(self._tokenizer.to_str())["pre_tokenizer"]["pretokenizers"]
+        self._pieces_of = regex.compile(steps[0]["pattern"]["Regex"]).findall
+        self._pieces: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """All ids of each text; none for a null text."""
         split = [(t or "").encode("utf-8", "replace").split() for t in texts]
         if len(self) > _MAX_WORDS_KEPT:
             self.clear()
-        new = list({w for words in split for w in words if w not in self})
-        found = self._tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        for word, encoding in zip(new, found, strict=True):
+            self._pieces.clear()
+        new = {w for words in split for w in words if w not in self}
+        rest = []
+        for word in new:
+            if _PLAIN(word) and b"<|" not in word:
+                self[word] = b"".join([self._pieces.get(p) or self._piece(p) for p in self._pieces_of(word.decode().lower())])
+            else:
+                rest.append(word)
+        found = self._tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in rest], add_special_tokens=False)
+        for word, encoding in zip(rest, found, strict=True):
             self[word] = np.array(encoding.ids, "<u4").tobytes()
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
+    def _piece(self, piece: str) -> bytes:
+        """Ids of what the pattern leaves whole; plain characters need no other preparation."""
+        ids = self._pieces[piece] = np.array([t.id for t in self._model.tokenize(piece)], "<u4").tobytes()
+        return ids
+
 
 @cache
 def word_encoder(path: str) -> WordEncoder:
