@@ -178,9 +178,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     lowest = members.groupBy("band").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
     buckets = checkpoint(members.join(lowest, "band"))
     pairs = buckets.where("a < id").select("a", F.col("id").alias("b")).distinct()
-    groups = connected_components(_confirmed(_promising(pairs, nodes, percent), texts, width, percent))
+    tried = checkpoint(_promising(pairs, nodes, percent))
+    groups = connected_components(_confirmed(tried, texts, width, percent))
     for partners in (FIRST_PARTNERS, None):
-        found = _apart(nodes, buckets, groups, percent, partners).distinct()
+        found = checkpoint(_apart(nodes, buckets, groups, percent, partners).distinct().join(tried, ["a", "b"], "left_anti"))
+        tried = tried.unionByName(found)
         links = checkpoint(_confirmed(found, texts, width, percent))
         if not links.isEmpty():
             groups = connected_components(links.unionByName(groups.select(F.col("component").alias("a"), F.col("id").alias("b"))))
@@ -213,7 +215,6 @@ def _promising(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
-    pairs = checkpoint(pairs)
     place = F.pmod(F.xxhash64("doc_id"), F.lit(WANTED_BITS)).cast("int")
     # Bits of at most WANTED_BITS places keep most other texts out of the shuffle, whatever the input's size.
     places = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).select(place.alias("place")).distinct().toArrow()
