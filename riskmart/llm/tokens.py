@@ -5,16 +5,20 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from functools import cache
 
-import numpy as np
 import regex
 from tokenizers import Tokenizer
 
 WORD_BPE = "word_bpe_49k.json"
 TEXTS_AT_ONCE = 256
 _MAX_WORDS_KEPT = 1_000_000
-_PLAIN = re.compile(rb"[!-~]+").fullmatch
+#: UTF-8 of visible characters up to U+00FF, which have one form only and lower-case one by one.
+_PLAIN = re.compile(rb"(?:[!-~]|\xc2[\xa1-\xbf]|\xc3[\x80-\xbf])+").fullmatch
+#: Byte-level vocabularies spell bytes that are no visible Latin-1 character as U+0100 and up, in order.
+_HIDDEN_BYTES = [*range(33), *range(127, 161), 173]
+_SPELLED = {byte: 256 + i for i, byte in enumerate(_HIDDEN_BYTES)}
 
 
 def tokenizer_path(name: str = WORD_BPE) -> str:
@@ -22,44 +26,56 @@ def tokenizer_path(name: str = WORD_BPE) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+class _PieceIds(dict):
+    """Ids of pieces that the tokenizer's pattern leaves whole, by the vocabulary's merges alone."""
+
+    def __init__(self, model):
+        super().__init__()
+        self._ids_of = model.tokenize
+
+    def __missing__(self, piece: str) -> bytes:
+        spelled = piece if piece.isascii() else piece.encode().decode("latin-1").translate(_SPELLED)
+        ids = self[piece] = array("I", [t.id for t in self._ids_of(spelled)]).tobytes()
+        return ids
+
+
 class WordEncoder(dict):
     """Encodes texts word by word and remembers each word's ids.
 
-    Gives the ids of encoding the whole text for tokenizers that lower-case, split words by a
-    pattern and never join what white space parts. Maps a UTF-8 word to its ids as
-    little-endian unsigned 32-bit integers. Emptied when it grows large.
+    Gives the ids of encoding the whole text for byte-level tokenizers that lower-case, split
+    words by a pattern that keeps runs of letters whole, and never join what white space parts.
+    Maps a UTF-8 word to its ids as little-endian unsigned 32-bit integers. Emptied when it
+    grows large.
     """
 
     def __init__(self, path: str):
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks are the parallelism
         self._tokenizer = Tokenizer.from_file(path)
-        self._model = self._tokenizer.model
         steps = json.loads(self._tokenizer.to_str())["pre_tokenizer"]["pretokenizers"]
         self._pieces_of = regex.compile(steps[0]["pattern"]["Regex"]).findall
-        self._pieces: dict[str, bytes] = {}
+        self._pieces = _PieceIds(self._tokenizer.model)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """All ids of each text; none for a null text."""
-        split = [(t or "").encode("utf-8", "replace").split() for t in texts]
         if len(self) > _MAX_WORDS_KEPT:
             self.clear()
             self._pieces.clear()
-        new = {w for words in split for w in words if w not in self}
-        rest = []
-        for word in new:
-            if _PLAIN(word) and b"<|" not in word:
-                self[word] = b"".join([self._pieces.get(p) or self._piece(p) for p in self._pieces_of(word.decode().lower())])
-            else:
-                rest.append(word)
-        found = self._tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in rest], add_special_tokens=False)
-        for word, encoding in zip(rest, found, strict=True):
-            self[word] = np.array(encoding.ids, "<u4").tobytes()
-        return [b"".join(map(self.__getitem__, words)) for words in split]
-
-    def _piece(self, piece: str) -> bytes:
-        """Ids of what the pattern leaves whole; plain characters need no other preparation."""
-        ids = self._pieces[piece] = np.array([t.id for t in self._model.tokenize(piece)], "<u4").tobytes()
+        return [b"".join(map(self.__getitem__, self._words(t or ""))) for t in texts]
+
+    @staticmethod
+    def _words(text: str) -> list[bytes]:
+        raw = text.encode("utf-8", "replace")
+        return (raw if b"<|" in raw else raw.lower()).split()  # special tokens are told by their case
+
+    def __missing__(self, word: bytes) -> bytes:
+        if _PLAIN(word) and b"<|" not in word:
+            text = word.decode().lower()
+            ids = self._pieces[text] if text.isalpha() else b"".join(map(self._pieces.__getitem__, self._pieces_of(text)))
+        else:
+            found = self._tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False)
+            ids = array("I", found.ids).tobytes()
+        self[word] = ids
         return ids
 
 
