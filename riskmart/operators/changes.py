@@ -4,14 +4,13 @@ Language changes carry a sequence number; the highest per key wins, so replayed
 deliveries cannot undo newer changes and applying the same log twice changes nothing.
 
 Dimension changes are applied in ``change_id`` order. Because a rekeyed id can be rekeyed
-again (or deleted) later, each id is traced through the log with an iterative join: one
-step per change that hits it, each step a join on (current id, later change). The traced
-set is only the ids that some change names, so it stays as small as the change log.
+again (or deleted) later, each change is linked to the next one of the id it gave. Doubling
+these links resolves a chain of n changes in about log2(n) joins, over the change log alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmart.session import checkpoint
@@ -45,6 +44,15 @@ def dimension_changes(changes: DataFrame, dim: str, ops: tuple[str, ...] = ("del
     )
 
 
+def _following_changes(changes: DataFrame) -> DataFrame:
+    """Each rekey (``at``) with the earliest later change (``next``) of the id it gave."""
+    leaves = changes.select(F.col("old_id").alias("id"), "change_id", F.col("change_id").alias("leaves"), F.lit(False).alias("arrives"))
+    arrives = changes.where("op = 'rekey'").select(F.col("new_id").alias("id"), "change_id", F.lit(None).cast("long").alias("leaves"), F.lit(True).alias("arrives"))
+    later = Window.partitionBy("id").orderBy(F.desc("change_id")).rangeBetween(Window.unboundedPreceding, -1)
+    steps = leaves.unionByName(arrives).where("id IS NOT NULL").withColumn("next", F.min("leaves").over(later))
+    return steps.where("arrives AND next IS NOT NULL").select(F.col("change_id").alias("at"), "next")
+
+
 def trace_ids(starts: DataFrame, changes: DataFrame) -> DataFrame:
     """Follow ids through ordered changes.
 
@@ -55,38 +63,28 @@ def trace_ids(starts: DataFrame, changes: DataFrame) -> DataFrame:
     """
     if "stop_at" not in starts.columns:
         starts = starts.withColumn("stop_at", F.lit(None).cast("long"))
-    ch = changes.select(
-        F.col("change_id").alias("__c_id"), F.col("op").alias("__c_op"), F.col("old_id").alias("__c_old"), F.col("new_id").alias("__c_new")
-    )
-    active = starts.select("orig", F.col("orig").alias("cur"), F.lit(-1).cast("long").alias("t"), F.col("stop_at").cast("long"))
-    finished = []
-    # Every step moves an id to a strictly later change, so the loop ends once no id moves.
-    while True:
-        hit = active.join(
-            ch,
-            (F.col("cur") == F.col("__c_old"))
-            & (F.col("__c_id") > F.col("t"))
-            & (F.col("stop_at").isNull() | (F.col("__c_id") < F.col("stop_at"))),
-        )
-        first = hit.groupBy("orig").agg(F.min(F.struct("__c_id", "__c_op", "__c_new")).alias("m"))
-        stepped = checkpoint(active.join(first, "orig", "left"))
-        finished.append(
-            stepped.where(F.col("m").isNull()).select("orig", F.col("cur").alias("final_id"), F.lit(None).cast("long").alias("deleted_at"))
+    # jumps[k] leads 2^k changes ahead; it is empty once no chain is that long.
+    jumps, jump = [], checkpoint(_following_changes(changes))
+    while not jump.isEmpty():
+        jumps.append(jump)
+        onward = jump.select(F.col("at").alias("next"), F.col("next").alias("beyond"))
+        jump = checkpoint(jump.join(onward, "next").select("at", F.col("beyond").alias("next")))
+
+    def allowed(change: str) -> Column:
+        return F.col(change).isNotNull() & (F.col("stop_at").isNull() | (F.col(change) < F.col("stop_at")))
+
+    first = changes.groupBy(F.col("old_id").alias("orig")).agg(F.min("change_id").alias("first"))
+    traced = starts.select("orig", "stop_at").join(first, "orig", "left").select("orig", "stop_at", F.when(allowed("first"), F.col("first")).alias("at"))
+    for jump in reversed(jumps):
+        traced = traced.join(jump, "at", "left").select("orig", "stop_at", F.when(allowed("next"), F.col("next")).otherwise(F.col("at")).alias("at"))
+    last = changes.select(F.col("change_id").alias("at"), "op", "new_id")
+    return checkpoint(
+        traced.join(last, "at", "left").select(
+            "orig",
+            F.when(F.col("at").isNull(), F.col("orig")).when(F.col("op") == "rekey", F.col("new_id")).alias("final_id"),
+            F.when(F.col("op") == "delete", F.col("at")).cast("long").alias("deleted_at"),
         )
-        finished.append(
-            stepped.where(F.col("m.__c_op") == "delete").select(
-                "orig", F.lit(None).cast("int").alias("final_id"), F.col("m.__c_id").cast("long").alias("deleted_at")
-            )
-        )
-        active = stepped.where(F.col("m.__c_op") == "rekey").select(
-            "orig", F.col("m.__c_new").alias("cur"), F.col("m.__c_id").cast("long").alias("t"), "stop_at"
-        )
-        if active.isEmpty():
-            break
-    out = finished[0]
-    for f in finished[1:]:
-        out = out.unionByName(f)
-    return out
+    )
 
 
 def remap(df: DataFrame, col: str, traced: DataFrame, only_known: DataFrame | None = None) -> DataFrame:

@@ -112,3 +112,30 @@ def map_markers(wide: DataFrame, key_cols: list[str] | None = None) -> DataFrame
         ),
         marker_color(F.col("Status")).alias("Color"),
     )
+
+
+def tile_counts(markers: DataFrame, coarsest: int = 2, finest: int = 10) -> DataFrame:
+    """Markers and red markers per web-map tile (Mercator) and zoom level.
+
+    Markers are counted once, at the finest level; a coarser tile is the sum of those
+    inside it. Coordinates outside the globe are left out; both poles and longitude 180
+    fall in the outermost tiles.
+    """
+    tiles = 2**finest
+    lat, lon = F.col("Latitude").cast("double"), F.col("Longitude").cast("double")
+    phi = F.radians(F.abs(lat))
+    height = F.signum(lat) * F.ln(F.tan(phi) + 1 / F.cos(phi)) / F.pi()
+
+    def tile(share: Column) -> Column:
+        return F.greatest(F.lit(0), F.least(F.lit(tiles - 1), F.floor(share * tiles))).cast("int")
+
+    finest_counts = (
+        markers.where(lat.between(-90, 90) & lon.between(-180, 180))
+        .groupBy(tile((lon + 180) / 360).alias("x"), tile((1 - height) / 2).alias("y"))
+        .agg(F.count("*").alias("n"), F.count_if(F.col("Color") == "red").alias("red"))
+    )
+    zoomed = finest_counts.withColumn("Zoom", F.explode(F.sequence(F.lit(coarsest), F.lit(finest))))
+    inside = {c: F.expr(f"shiftright({c}, {finest} - Zoom)") for c in ("x", "y")}
+    return zoomed.groupBy("Zoom", inside["x"].alias("Tile_X"), inside["y"].alias("Tile_Y")).agg(
+        F.sum("n").alias("Markers"), F.sum("red").alias("Red_Markers")
+    )

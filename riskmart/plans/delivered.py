@@ -79,6 +79,21 @@ def csv_bad_lines(spark: SparkSession, data_dir: str, quarantine_dir: str | None
     return bad_lines(_files(spark, data_dir), quarantine_dir or fresh_dir(spark, "quarantine"))
 
 
+def quarantine_review(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Quarantined records with all their fields, their file's header and path, for repair by hand.
+
+    Written as one list per source (a folder each) and read back.
+    """
+    out, files = out_dir or fresh_dir(spark, "quarantine-review"), _files(spark, data_dir)
+    parsed = checkpoint(dv.parse_with_header(files.where(F.col("source").isin(*SOURCE_EXPORTS)), []))
+    bad = dv.split_by_width(parsed)[1].select("file_id", "record_no", "fields")
+    headers = parsed.where("record_no = 0").select("file_id", F.col("fields").alias("Header"))
+    review = bad.join(headers, "file_id").join(files.select("file_id", "source", "path"), "file_id")
+    review.write.mode("errorifexists").partitionBy("source").parquet(out)
+    schema = "path string, file_id long, record_no long, Header array<string>, fields array<string>, source string"
+    return spark.read.schema(schema).parquet(out).select("source", "path", "file_id", "record_no", "Header", "fields")
+
+
 def csv_bad_line_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source export: files, records after the header, and quarantined records.
 

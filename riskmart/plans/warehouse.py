@@ -200,6 +200,16 @@ def family_snapshot_refresh(spark: SparkSession, data_dir: str, table_dir: str |
     return refresh_snapshot(marts.family_mart(wide_rows(spark, data_dir)), table_dir or fresh_dir(spark, "family-snapshot"))
 
 
+def macroarea_snapshot_refresh(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Refresh the stored macroarea-mart snapshot, which map dashboards read."""
+    return refresh_snapshot(marts.macroarea_mart(wide_rows(spark, data_dir)), table_dir or fresh_dir(spark, "macroarea-snapshot"))
+
+
+def map_tile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Markers and red markers per web-map tile, for zoom levels 2 to 10."""
+    return marts.tile_counts(marts.map_markers(wide_rows(spark, data_dir)))
+
+
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Findings of the declared key, required-column, uniqueness and length rules."""
     return cs.constraint_violations(warehouse_tables(spark, data_dir))

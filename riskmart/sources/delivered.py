@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskmart.functions import null_if_missing, parse_decimal_number, strip_ws
+from riskmart.operators.numbering import number_rows
 from riskmart.sources.chunked import parse_chunked
 from riskmart.sources.dialect import header_positions, split_records
 
@@ -207,15 +208,16 @@ def files_from_paths(spark, paths: str | list[str], source: str, path_glob: str
     file_id, path, source, body, modified_at.
 
     Each file becomes one row (Spark's ``binaryFile`` reader), its bytes decoded as
-    UTF-8. ``file_id`` is a 64-bit hash of the path, so it stays the same however often
-    the files are read.
+    UTF-8. ``file_id`` numbers the files of one call from 0 by modification time, then
+    path, so that earlier files come first wherever lines are ordered.
     """
     reader = spark.read.format("binaryFile")
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
     raw = reader.load(paths)
-    return raw.select(
-        F.xxhash64("path").alias("file_id"),
+    listed = number_rows(raw.select("path", "modificationTime"), [F.col("modificationTime"), F.col("path")], "file_id", start=0)
+    return raw.join(listed.select("path", "file_id"), "path").select(
+        F.col("file_id").cast("long").alias("file_id"),
         "path",
         F.lit(source).alias("source"),
         F.decode("content", "UTF-8").alias("body"),

@@ -83,7 +83,12 @@ def test_rekey_map_applies_in_order(spark):
     assert m == {1: 5, 2: 5}
 
 
-def test_long_rekey_chain(spark):
-    rows = [(i, "family", "rekey", i, i + 1, T0) for i in range(1, 9)]
-    changes = chg.dimension_changes(spark.createDataFrame(rows, DIM_SCHEMA), "family", ("rekey",))
-    assert {r.orig: r.final_id for r in chg.rekey_map(changes).collect()} == {i: 9 for i in range(1, 9)}
+def test_long_rekey_chain_takes_few_rounds(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(chg, "checkpoint", lambda df, keep=chg.checkpoint: rounds.append(1) or keep(df))
+    log = [(i, "delete" if i % 100 == 0 else "rekey", i, None if i % 100 == 0 else i + 1) for i in range(1, 1001)]
+    changes = spark.createDataFrame(log, "change_id long, op string, old_id int, new_id int")
+    starts = spark.createDataFrame([(i, s) for i, s in ((1, None), (42, None), (101, 150), (100, 100), (7, 7), (2000, None))], "orig int, stop_at long")
+    found = {r.orig: (r.final_id, r.deleted_at) for r in chg.trace_ids(starts, changes).collect()}
+    assert found == {1: (None, 100), 42: (None, 100), 101: (150, None), 100: (100, None), 7: (7, None), 2000: (2000, None)}
+    assert len(rounds) <= 10

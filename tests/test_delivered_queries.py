@@ -140,3 +140,14 @@ def test_ingest_job_writes_the_reader_tables(spark, data_root, scratch):
         )
         assert sorted(map(tuple, written.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
         assert summary[source][1] == delivered.csv_bad_lines(spark, d).where(F.col("source") == source).count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quarantine_review_keeps_whole_records(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    want = []
+    for r in spark.read.parquet(f"{d}/source_files.parquet").collect():
+        if r.source in SOURCE_COLUMNS:
+            records = _records(r.body)
+            want += [(r.source, r.path, r.file_id, no, records[0], rec) for no, rec in enumerate(records) if no and len(rec) > len(records[0])]
+    assert sorted(map(tuple, delivered.quarantine_review(spark, d).collect())) == sorted(want)
