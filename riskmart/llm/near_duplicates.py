@@ -217,7 +217,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
     """The pairs whose full shingle sets are similar enough."""
     place = F.pmod(F.xxhash64("doc_id"), F.lit(WANTED_BITS)).cast("int")
     # Bits of at most WANTED_BITS places keep most other texts out of the shuffle, whatever the input's size.
-    places = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).select(place.alias("place")).distinct().toArrow()
+    ends = pairs.select(F.col("a").alias("doc_id")).distinct().union(pairs.select("b").distinct())
+    places = ends.select(place.alias("place")).distinct().toArrow()
     wanted = np.zeros(WANTED_BITS, bool)
     wanted[places["place"].to_numpy()] = True
     sets = texts.where("doc_id IS NOT NULL").withColumn("place", place).mapInArrow(_sets(width, wanted), "id long, shingles array<long>")
