@@ -37,6 +37,26 @@ def apply_upserts(base: DataFrame, latest: DataFrame, key: str = "Language_ID",
     return untouched.select(*columns).unionByName(upserts)
 
 
+#: How many consecutive ``seq`` values of one key are put in order within one group.
+SEQS_PER_SPAN = 1 << 16
+
+
+def previous_state(changes: DataFrame, first: DataFrame, key: str = "Language_ID") -> DataFrame:
+    """``changes`` (key, ``seq``, ``state`` and more) with the ``state`` before each, as ``before``.
+
+    The earliest change of a key follows ``first_state`` of ``first`` (one row per key), or
+    null. A key's changes are ordered in spans of ``seq``, and only the last state of each
+    span is carried to the next one, so a key with very many changes is spread over tasks.
+    """
+    spans = changes.withColumn("__span", F.floor(F.col("seq") / SEQS_PER_SPAN))
+    ends = spans.groupBy(key, "__span").agg(F.max_by("state", "seq").alias("__last")).join(first, key, "left")
+    earlier = F.lag("__last").over(Window.partitionBy(key).orderBy("__span"))
+    carried = ends.select(key, "__span", F.coalesce(earlier, "first_state").alias("__carried"))
+    within = F.lag("state").over(Window.partitionBy(key, "__span").orderBy("seq"))
+    joined = spans.withColumn("before", within).join(carried, [key, "__span"])
+    return joined.withColumn("before", F.coalesce("before", "__carried")).drop("__span", "__carried")
+
+
 def dimension_changes(changes: DataFrame, dim: str, ops: tuple[str, ...] = ("delete", "rekey")) -> DataFrame:
     """One dimension's changes as (change_id, op, old_id, new_id)."""
     return changes.where((F.col("dim") == dim) & F.col("op").isin(*ops)).select(

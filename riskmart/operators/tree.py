@@ -83,3 +83,57 @@ def resolve_roots(rows: DataFrame, pk: str = "pk", parent: str = "father_pk", or
         .otherwise(F.coalesce(F.col("__r_dangling"), F.lit(False)))
         .alias("Dangling"),
     )
+
+
+def totals_below(nodes: DataFrame, measures: list[str]) -> DataFrame:
+    """Sums of ``measures`` over everything below each node: columns ``node`` and ``measures``.
+
+    ``nodes`` has one row per ``node`` with its parent ``up`` (null at a top) and its own
+    measures. An ``up`` that no node has counts as null. The nodes of a loop are below each
+    other and themselves, and each counts once.
+    """
+    known = nodes.select(F.col("node").alias("__n"))
+    tree = checkpoint(nodes.join(known, F.col("up") == F.col("__n"), "left").select("node", F.col("__n").alias("up"), *measures))
+    sums, open_nodes = _sums_with_own(tree, measures)
+    if open_nodes is None:
+        return _without_own(sums, tree, measures)
+    # Whatever still has an ancestor after more steps than there are nodes has reached a loop.
+    loops = _loop_names(tree.join(open_nodes.select(F.col("up").alias("node")).distinct(), "node", "left_semi"))
+    cut = tree.join(loops, "node", "left").withColumn("up", F.when(F.col("loop").isNull(), F.col("up"))).drop("loop")
+    sums, _ = _sums_with_own(checkpoint(cut), measures)
+    whole = sums.join(loops, "node").groupBy("loop").agg(*[F.sum(m).alias(m) for m in measures])
+    outside = _without_own(sums, tree, measures).join(loops, "node", "left_anti")
+    return outside.unionByName(loops.join(whole, "loop").select("node", *measures))
+
+
+def _without_own(sums: DataFrame, tree: DataFrame, measures: list[str]) -> DataFrame:
+    own = tree.select("node", *[F.col(m).alias(f"__{m}") for m in measures])
+    return sums.join(own, "node").select("node", *[(F.col(m) - F.col(f"__{m}")).alias(m) for m in measures])
+
+
+def _sums_with_own(tree: DataFrame, measures: list[str]) -> tuple[DataFrame, DataFrame | None]:
+    """Sums over each node and all below it, and the nodes left open because of loops.
+
+    Each round doubles the distance that the sums cover: a node adds the sums of the nodes
+    that point at it, then points at its pointer's pointer.
+    """
+    state, covered, count = tree, 1, tree.count()
+    while not state.where("up IS NOT NULL").isEmpty():
+        if covered > count:
+            return state.select("node", *measures), state.where("up IS NOT NULL")
+        given = state.where("up IS NOT NULL").groupBy(F.col("up").alias("node")).agg(*[F.sum(m).alias(f"__{m}") for m in measures])
+        further = state.where("up IS NOT NULL").select(F.col("node").alias("up"), F.col("up").alias("__up"))
+        added = [(F.col(m) + F.coalesce(f"__{m}", F.lit(0))).alias(m) for m in measures]
+        state = checkpoint(state.join(given, "node", "left").join(further, "up", "left").select("node", F.col("__up").alias("up"), *added))
+        covered *= 2
+    return state.select("node", *measures), None
+
+
+def _loop_names(members: DataFrame) -> DataFrame:
+    """The smallest node of the loop that each node of ``members`` lies on, as ``loop``."""
+    state, covered, count = members.select("node", "up", F.least("node", "up").alias("loop")), 1, members.count()
+    while covered <= count:
+        further = state.select(F.col("node").alias("up"), F.col("up").alias("__up"), F.col("loop").alias("__loop"))
+        state = checkpoint(state.join(further, "up").select("node", F.col("__up").alias("up"), F.least("loop", "__loop").alias("loop")))
+        covered *= 2
+    return state.select("node", "loop")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskmart.functions import at_risk, rate_percentage
+from riskmart.functions import at_risk, clean_status_sql, rate_percentage, risk_flag
 from riskmart.operators import changes as chg
 from riskmart.operators import marts
 from riskmart.session import fresh_dir
@@ -173,3 +173,29 @@ def family_rate_shift(spark: SparkSession, data_dir: str) -> DataFrame:
         after_rate.alias("Rate_After"),
         (after_rate - before_rate).cast("decimal(6,2)").alias("Rate_Change"),
     )
+
+
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each change that gave a language another endangerment status than it had before,
+    and whether the language entered (1) or left (-1) the at-risk group with it."""
+    changes = read_table(spark, data_dir, "language_changes").dropDuplicates(["Language_ID", "seq"])
+    state = F.struct("op", clean_status_sql("Status").alias("status"))
+    before = chg.previous_state(
+        changes.select("Language_ID", "seq", "changed_at", state.alias("state")),
+        # A key with several rows has no single status to start from.
+        read_table(spark, data_dir, "wh_languages")
+        .groupBy("Language_ID")
+        .agg(F.count("*").alias("n"), F.first(clean_status_sql("Status")).alias("status"))
+        .where("n = 1")
+        .select("Language_ID", F.struct(F.lit("I").alias("op"), "status").alias("first_state")),
+    )
+    return before.where(
+        (F.col("state.op") != "D") & (F.col("before.op") != "D") & ~F.col("before.status").eqNullSafe(F.col("state.status"))
+    ).select(
+        "Language_ID",
+        "seq",
+        "changed_at",
+        F.col("before.status").alias("Old_Status"),
+        F.col("state.status").alias("New_Status"),
+        (risk_flag("state.status") - risk_flag("before.status")).alias("Risk_Shift"),
+    )

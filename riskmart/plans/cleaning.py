@@ -14,12 +14,13 @@ from riskmart import functions as fx
 from riskmart.operators import conform as cf
 from riskmart.operators import marts
 from riskmart.operators.numbering import number_rows
-from riskmart.operators.tree import resolve_roots
+from riskmart.operators.tree import resolve_roots, totals_below
 from riskmart.operators.quality import (
     KEY,
     SOURCE_KEYS,
     approx_distinct,
     duplicate_keys as dup_keys,
+    keep_first,
     kept_source,
     orphans,
     reported_key,
@@ -381,3 +382,24 @@ def languoid_root_family(spark: SparkSession, data_dir: str) -> DataFrame:
     number of parent steps taken and whether the chain ends at a missing parent."""
     rows = read_table(spark, data_dir, "languoids").select("line_no", "pk", "father_pk")
     return resolve_roots(rows)
+
+
+def clade_risk_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every group of the classification tree, at any level: the languages below it, how
+    many of them are at risk, and their share."""
+    lines = keep_first(read_table(spark, data_dir, "languoids").select("line_no", "pk", "name", "level", "status", "father_pk"), ["pk"])
+    is_language = F.coalesce(F.col("level") == "language", F.lit(False))
+    nodes = lines.select(
+        F.col("pk").alias("node"),
+        fx.null_if_missing("father_pk").alias("up"),
+        is_language.cast("long").alias("Total_Languages"),
+        (is_language & fx.at_risk(fx.clean_status("status"))).cast("long").alias("Endangered_Languages"),
+    )
+    below = totals_below(nodes, ["Total_Languages", "Endangered_Languages"])
+    return lines.where("level = 'family'").join(below, F.col("pk") == F.col("node")).select(
+        "pk",
+        "name",
+        "Total_Languages",
+        "Endangered_Languages",
+        fx.rate_percentage("Endangered_Languages", "Total_Languages").alias("Endangerment_Rate_Percentage"),
+    )

@@ -1,4 +1,4 @@
-"""Streaming queries: the change-fed wide table and family mart, and file pickup.
+"""Streaming queries: the change-fed wide table and family mart, the feed's lag, and file pickup.
 
 Each function runs the stream over everything available (an ``availableNow`` trigger)
 and returns the published result.
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskmart.session import fresh_dir
 from riskmart.sources.tables import read_table, stream_path
+from riskmart.streaming.arrivals import arrival_lag, store_arrivals
 from riskmart.streaming.change_feed import ChangeFeed, run_change_stream
 from riskmart.streaming.file_ingest import FileIngest, run_file_stream
 
@@ -48,3 +49,11 @@ def streaming_file_ingest(spark: SparkSession, data_dir: str, out_dir: str | Non
     schema = read_table(spark, data_dir, "source_files").schema
     run_file_stream(ingest, stream_path(data_dir, "source_files"), schema, f"{out}/checkpoint")
     return ingest.records()
+
+
+def change_feed_lag(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per delivered batch of the change feed: its changes, those that arrived late and
+    those that a newer change of the same language had already replaced."""
+    out = out_dir or fresh_dir(spark, "change-feed-lag")
+    schema = read_table(spark, data_dir, "change_arrivals").schema
+    return arrival_lag(store_arrivals(spark, stream_path(data_dir, "change_arrivals"), schema, out))

@@ -17,6 +17,7 @@ TABLES = (
     "wh_genera",
     "wh_languages",
     "language_changes",
+    "change_arrivals",
     "dim_changes",
 )
 

@@ -92,3 +92,12 @@ def test_long_rekey_chain_takes_few_rounds(spark, monkeypatch):
     found = {r.orig: (r.final_id, r.deleted_at) for r in chg.trace_ids(starts, changes).collect()}
     assert found == {1: (None, 100), 42: (None, 100), 101: (150, None), 100: (100, None), 7: (7, None), 2000: (2000, None)}
     assert len(rounds) <= 10
+
+
+def test_previous_state_crosses_spans(spark, monkeypatch):
+    monkeypatch.setattr(chg, "SEQS_PER_SPAN", 3)
+    rows = [(key, seq, f"{key}{seq}") for key, seqs in (("a", range(0, 20, 2)), ("b", (5, 17))) for seq in seqs]
+    changes = spark.createDataFrame(rows, "Language_ID string, seq long, state string")
+    first = spark.createDataFrame([("a", "start")], "Language_ID string, first_state string")
+    got = {(r.Language_ID, r.seq): r.before for r in chg.previous_state(changes, first).collect()}
+    assert got == {("a", 0): "start", ("b", 5): None, ("b", 17): "b5"} | {("a", s): f"a{s - 2}" for s in range(2, 20, 2)}

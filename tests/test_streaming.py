@@ -71,3 +71,13 @@ def test_file_stream_ignores_uncommitted_output(spark, data_root, scratch):
     for _ in range(2):
         ingest.apply_batch(files, 0)
     assert _rows(ingest.records()) == _rows(dv.parse_records(files))
+
+
+def test_feed_lag_counts_no_arrival_twice_after_a_restart(spark, data_root, scratch):
+    arrivals = spark.read.parquet(f"{data_root}/odd/change_arrivals.parquet")
+    _stage(spark, arrivals.where("arrival_no % 2 = 0"), f"{scratch}/change_arrivals.parquet", 2)
+    streams.change_feed_lag(spark, scratch, f"{scratch}/out")
+    _stage(spark, arrivals.where("arrival_no % 2 = 1"), f"{scratch}/change_arrivals.parquet", 1)
+    for _ in range(2):
+        got = streams.change_feed_lag(spark, scratch, f"{scratch}/out")
+        assert _rows(got) == _rows(streams.change_feed_lag(spark, f"{data_root}/odd"))

@@ -1,4 +1,4 @@
-from riskmart.operators.tree import resolve_roots
+from riskmart.operators.tree import resolve_roots, totals_below
 
 
 def test_chains_dangling_cycles_and_repeats(spark):
@@ -38,3 +38,17 @@ def test_long_chain(spark):
     df = spark.createDataFrame(rows, "line_no long, pk string, father_pk string")
     got = {r.line_no: (r.Root_pk, r.Depth) for r in resolve_roots(df).collect()}
     assert all(got[i] == ("0", i) for i in range(n))
+
+
+def test_totals_below_count_each_node_once_in_chains_and_loops(spark):
+    parents = {"a": None, "b": "a", "c": "b", "d": "b", "x": "gone", "p": "q", "q": "r", "r": "p", "s": "p", "t": "s", "self": "self"}
+    parents |= {f"n{i}": f"n{i - 1}" if i else None for i in range(40)}
+    expected = dict.fromkeys(parents, 0)
+    for node in parents:
+        seen, up = set(), parents[node]
+        while up in parents and up not in seen:
+            seen.add(up)
+            expected[up] += 1
+            up = parents[up]
+    nodes = spark.createDataFrame([(n, up, 1) for n, up in parents.items()], "node string, up string, n long")
+    assert {r.node: r.n for r in totals_below(nodes, ["n"]).collect()} == expected
