@@ -21,7 +21,7 @@ from riskmart.sources.tables import read_table
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose contents are never shown.
-UNSEEN = frozenset("head script style template noscript title iframe object svg canvas audio video datalist".split())
+UNSEEN = frozenset("head script style template noscript title iframe object canvas audio video datalist".split())
 #: Elements that start on a new line; those in SPACED also have blank lines around them.
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
@@ -38,17 +38,29 @@ CLOSES = {tag: (frozenset(ended.split()), frozenset(limits.split())) for tag, (e
 PARAGRAPH, PARAGRAPH_LIMITS = frozenset(["p"]), frozenset("table button td th li".split())
 #: Start tags that end an open paragraph.
 ENDS_PARAGRAPH = BLOCKS - frozenset("body html td th tr tbody thead tfoot dd dt li option legend summary figcaption".split())
+#: Start tags that may stand in a head; any other one ends it.
+IN_HEAD = frozenset("html base basefont bgsound link meta noframes noscript script style template title".split())
+#: Parts of a drawing that are never shown as they stand.
+UNDRAWN = frozenset("clippath defs desc marker mask metadata pattern symbol".split())
+#: Start tags that cannot stand in a drawing and end it.
+ENDS_DRAWING = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li menu meta nobr ol p pre ruby s small "
+    "span strike strong sub sup table tt u ul var".split()
+)
 DEEPEST = 200
 
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
+_HEAD, _SVG = frozenset(["head"]), frozenset(["svg"])
 
 
 class Element:
-    __slots__ = ("children", "tag", "unseen")
+    """``drawing`` is "shapes" within an svg element, "text" within a text of it, and else empty."""
+
+    __slots__ = ("children", "drawing", "tag", "unseen")
 
-    def __init__(self, tag: str, unseen: bool = False):
-        self.tag, self.unseen, self.children = tag, unseen, []
+    def __init__(self, tag: str, unseen: bool = False, drawing: str = ""):
+        self.tag, self.unseen, self.drawing, self.children = tag, unseen, drawing, []
 
 
 class TreeBuilder(HTMLParser):
@@ -73,6 +85,10 @@ class TreeBuilder(HTMLParser):
             del self._open[last:]
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self._open[-1].tag == "head" and tag not in IN_HEAD:
+            self._close(_HEAD)
+        while self._open[-1].drawing and tag in ENDS_DRAWING:
+            self._close(_SVG)
         if tag in ENDS_PARAGRAPH:
             self._close(PARAGRAPH, PARAGRAPH_LIMITS)
         if tag in CLOSES:
@@ -81,7 +97,13 @@ class TreeBuilder(HTMLParser):
             return
         known = dict(attrs)
         unseen = tag in UNSEEN or "hidden" in known or bool(_HIDDEN.search(known.get("style") or ""))
-        element = Element(tag, unseen or self._open[-1].unseen)
+        drawing = self._open[-1].drawing
+        unseen = unseen or (drawing != "" and tag in UNDRAWN)
+        if tag == "svg":
+            drawing = "shapes"
+        elif drawing and tag in ("text", "foreignobject"):
+            drawing = "text" if tag == "text" else ""
+        element = Element(tag, unseen or self._open[-1].unseen, drawing)
         if not element.unseen:
             self._open[-1].children.append(element)
         if tag not in VOID and len(self._open) < DEEPEST:
@@ -89,12 +111,17 @@ class TreeBuilder(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
+        # Only in a drawing does the slash end an element.
+        if self._open[-1].tag == tag and (self._open[-1].drawing or tag == "foreignobject"):
+            self._close(frozenset([tag]))
 
     def handle_endtag(self, tag: str) -> None:
         self._close(frozenset([tag]))
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].unseen:
+        if self._open[-1].tag == "head" and data.strip(" \t\n\r\f"):
+            self._close(_HEAD)
+        if not self._open[-1].unseen and self._open[-1].drawing != "shapes":
             self._open[-1].children.append(data)
 
 
@@ -133,7 +160,8 @@ def _render(element: Element, out: _Lines, kept: bool = False) -> None:
         if tag == "br":
             out.end(force=True)
             continue
-        if tag in BLOCKS:
+        block = tag in BLOCKS or (tag == "text" and child.drawing == "text")
+        if block:
             out.end(blank=tag in SPACED)
         if tag == "table":
             out.lines += _table(child)
@@ -144,7 +172,7 @@ def _render(element: Element, out: _Lines, kept: bool = False) -> None:
             out.lines += [(mark if i == 0 else " " * len(mark) if line else "") + line for i, line in enumerate(inner)]
         else:
             _render(child, out, kept or tag in ("pre", "textarea"))
-        if tag in BLOCKS:
+        if block:
             out.end(blank=tag in SPACED)
 
 
