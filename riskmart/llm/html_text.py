@@ -9,7 +9,9 @@ table cells padded to line up in columns.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Generator, Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -47,7 +49,6 @@ ENDS_DRAWING = frozenset(
     "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li menu meta nobr ol p pre ruby s small "
     "span strike strong sub sup table tt u ul var".split()
 )
-DEEPEST = 200
 
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
@@ -70,19 +71,19 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html")
         self._open = [self.root]
+        #: Where in ``_open`` the elements of each tag are, so that no tag needs a walk over it.
+        self._places = defaultdict(list)
 
     def _close(self, names: frozenset[str], stops: frozenset[str] = frozenset()) -> None:
         """End the innermost open element of ``names``, and what is in it, or up to ``stops`` the outermost."""
-        last = None
-        for i in range(len(self._open) - 1, 0, -1):
-            if self._open[i].tag in stops:
-                break
-            if self._open[i].tag in names:
-                last = i
-                if not stops:
-                    break
-        if last:
-            del self._open[last:]
+        limit = max((self._places[tag][-1] for tag in stops if self._places[tag]), default=0)
+        inside = [places for tag in names if (places := self._places[tag]) and places[-1] > limit]
+        if not inside:
+            return
+        last = min(places[bisect_right(places, limit)] for places in inside) if stops else max(places[-1] for places in inside)
+        for element in self._open[last:]:
+            self._places[element.tag].pop()
+        del self._open[last:]
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if self._open[-1].tag == "head" and tag not in IN_HEAD:
@@ -106,7 +107,8 @@ class TreeBuilder(HTMLParser):
         element = Element(tag, unseen or self._open[-1].unseen, drawing)
         if not element.unseen:
             self._open[-1].children.append(element)
-        if tag not in VOID and len(self._open) < DEEPEST:
+        if tag not in VOID:
+            self._places[tag].append(len(self._open))
             self._open.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
@@ -150,7 +152,20 @@ class _Lines:
             self.lines.append("")
 
 
-def _render(element: Element, out: _Lines, kept: bool = False) -> None:
+def _finished(task: Generator):
+    """The result of a task that yields the tasks it needs done, however deeply they are nested."""
+    tasks, result = [task], None
+    while tasks:
+        try:
+            tasks.append(tasks[-1].send(result))
+            result = None
+        except StopIteration as end:
+            tasks.pop()
+            result = end.value
+    return result
+
+
+def _render(element: Element, out: _Lines, kept: bool = False) -> Generator:
     number = 0
     for child in element.children:
         if isinstance(child, str):
@@ -164,21 +179,22 @@ def _render(element: Element, out: _Lines, kept: bool = False) -> None:
         if block:
             out.end(blank=tag in SPACED)
         if tag == "table":
-            out.lines += _table(child)
+            rows = yield _table(child)
+            out.lines += rows
         elif tag == "li":
             number += 1
             mark = f"{number}. " if element.tag == "ol" else "- "
-            inner = _block(child)
+            inner = yield _block(child)
             out.lines += [(mark if i == 0 else " " * len(mark) if line else "") + line for i, line in enumerate(inner)]
         else:
-            _render(child, out, kept or tag in ("pre", "textarea"))
+            yield _render(child, out, kept or tag in ("pre", "textarea"))
         if block:
             out.end(blank=tag in SPACED)
 
 
-def _block(element: Element) -> list[str]:
+def _block(element: Element) -> Generator:
     out = _Lines()
-    _render(element, out)
+    yield _render(element, out)
     out.end()
     lines = out.lines
     while lines and not lines[-1]:
@@ -188,26 +204,30 @@ def _block(element: Element) -> list[str]:
     return lines
 
 
-def _table(table: Element) -> list[str]:
+def _table(table: Element) -> Generator:
     """Rows of cells padded to common widths; other contents of the table come first."""
     rows, rest = [], Element("div")
 
-    def gather(element: Element) -> None:
-        for child in element.children:
-            if isinstance(child, str):
-                rest.children.append(child)
-            elif child.tag == "tr":
-                cells = [c for c in child.children if not isinstance(c, str) and c.tag in ("td", "th")]
-                rows.append([_block(c) for c in cells])
-                rest.children += [c for c in child.children if isinstance(c, str) or c.tag not in ("td", "th")]
-            elif child.tag in ("thead", "tbody", "tfoot"):
-                gather(child)
-            else:
-                rest.children.append(child)
-
-    gather(table)
+    todo = table.children[::-1]
+    while todo:
+        child = todo.pop()
+        if isinstance(child, str):
+            rest.children.append(child)
+        elif child.tag == "tr":
+            cells = []
+            for c in child.children:
+                if isinstance(c, str) or c.tag not in ("td", "th"):
+                    rest.children.append(c)
+                else:
+                    cells.append((yield _block(c)))
+            rows.append(cells)
+        elif child.tag in ("thead", "tbody", "tfoot"):
+            todo += child.children[::-1]
+        else:
+            rest.children.append(child)
+
     widths = [max((len(line) for row in rows if k < len(row) for line in row[k]), default=0) for k in range(max(map(len, rows), default=0))]
-    lines = _block(rest)
+    lines = yield _block(rest)
     for row in rows:
         for i in range(max(map(len, row), default=0)):
             lines.append("  ".join((cell[i] if i < len(cell) else "").ljust(w) for cell, w in zip(row, widths, strict=False)).rstrip())
@@ -219,7 +239,7 @@ def visible_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
-    return "\n".join(_block(builder.root))
+    return "\n".join(_finished(_block(builder.root)))
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
