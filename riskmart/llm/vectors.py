@@ -3,7 +3,8 @@
 The trees are fitted on a bounded sample: every node splits at the median of its points
 along a random direction. All vectors then run down all trees. One that falls close to a
 split goes both ways, so that neighbours on either side still meet. Where a split would send
-most points both ways, as within a group of near copies, the node stays a leaf.
+most points both ways, as within a group of near copies, the node stays a leaf. Vectors of
+each length have trees of their own.
 
 Vectors of one leaf are compared in blocks of bounded size, and links found in any tree are
 united to components. The links of a vector are then counted within its component, again
@@ -60,6 +61,12 @@ def _unit(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return flat.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(np.float64)
 
 
+def _by_length(column: pa.Array) -> list[tuple[int, np.ndarray]]:
+    """Each length of vectors with the rows that have it."""
+    lengths = column.value_lengths().to_numpy(zero_copy_only=False)
+    return [(int(n), np.flatnonzero(lengths == n)) for n in np.unique(lengths)]
+
+
 def usable_vectors(table: DataFrame) -> DataFrame:
     """``vec_id`` and ``x``, the embedding as doubles of length 1, where there is a direction.
 
@@ -121,27 +128,28 @@ def near_duplicate_vectors(table: DataFrame, cosine: float = 0.95, trees: int =
     many others it is linked with), ``component_id`` (smallest vec_id reachable over links)
     and ``kept`` (whether that is its own). Vectors that are null, zero or hold null or
     non-finite components link with nothing and are kept. Vectors of different lengths are not
-    comparable; only those of the most common length take part. Rows that repeat a ``vec_id``
-    count as one vector, the first in order of its components.
+    comparable and never linked. Rows that repeat a ``vec_id`` count as one vector, the first in
+    order of its components.
     """
     usable = usable_vectors(table).groupBy("vec_id").agg(F.min("x").alias("x"))
     usable = checkpoint(usable)
-    lengths = usable.groupBy(F.size("x").alias("d")).count().orderBy(F.desc("count"), "d").first()
-    if lengths:
-        usable = usable.where(F.size("x") == lengths["d"])
     share = min(1.0, sample / max(1, usable.count()))
     seen = usable.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < int(share * 1_000_000)).select("x").toArrow()
-    points, rng, forest = _unit(seen["x"]) if len(seen) else np.zeros((0, 1)), np.random.default_rng(0), []
-    for _ in range(trees):
-        forest.append(fit_tree(points, rng, max(2, int(LEAF * share)), []))
+    rng, forests = np.random.default_rng(0), {}
+    for length, rows in _by_length(seen["x"].combine_chunks()):
+        points = _unit(seen["x"].take(pa.array(rows)))
+        forests[length] = [fit_tree(points, rng, max(2, int(LEAF * share)), []) for _ in range(trees)]
 
     def place(batches):
         for batch in batches:
-            x, ids = _unit(batch.column(1)), batch.column(0).to_numpy()
-            for number, tree in enumerate(forest if len(ids) else []):
-                for leaf, rows in leaves_of(tree, x, np.arange(len(ids))):
-                    part = batch.take(pa.array(rows))
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(rows), number << 40 | leaf)), *part.columns], ["leaf", "vec_id", "x"])
+            for length, alike in _by_length(batch.column(1)):
+                x = _unit(batch.column(1).take(pa.array(alike)))
+                # A length too rare for the sample is one leaf.
+                for number, tree in enumerate(forests.get(length, [0])):
+                    for leaf, rows in leaves_of(tree, x, np.arange(len(x))):
+                        part = batch.take(pa.array(alike[rows]))
+                        key = (length * trees + number) << 32 | leaf
+                        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(rows), key)), *part.columns], ["leaf", "vec_id", "x"])
 
     placed = usable.mapInArrow(place, "leaf long, vec_id long, x array<double>")
     links = _tiled(checkpoint(placed), "leaf", "vec_id").groupBy("leaf", "i", "j").applyInArrow(_joined(cosine), "a long, b long")
