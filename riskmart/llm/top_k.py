@@ -49,10 +49,13 @@ class Shard:
         first = likely[: 4 * k + 1] if len(likely) > k else np.arange(min(len(self.ids), k + 1))
         first = first[self.ids[first] != own_id]
         scores = query @ self.x[:, first]
-        least = np.partition(scores, -k)[-k] if len(scores) >= k else np.iinfo(np.int64).min
-        # Essential terms come first: a vector in none of them scores at most the bound of the others.
-        essential = int(np.searchsorted(-bounds, -(least - rest.sum()), side="right"))
         found = np.zeros(len(self.ids), bool)
+        if len(scores) >= k:
+            least = np.partition(scores, -k)[-k]
+            # Essential terms come first: a vector in none of them scores at most the bound of the others.
+            essential = int(np.searchsorted(-bounds, -(least - rest.sum()), side="right"))
+        else:  # no threshold yet, so every vector may be among the best
+            least, essential = np.iinfo(np.int64).min, len(terms) + 1
         if essential > len(terms):
             found[:] = True
         for t in terms[:essential]:
