@@ -16,23 +16,36 @@ from riskmart.llm.packing import pack_sequences, token_counts
 from riskmart.llm.secrets import redact_secrets
 from riskmart.llm.tokens import tokenizer_path
 from riskmart.llm.toxicity import toxicity_scores
-from riskmart.session import fresh_dir
+from riskmart.session import checkpoint, fresh_dir
 from riskmart.sources.tables import read_table
 
 REJECTED_FROM = 0.5
 
 
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``_row``, written out so that every reader sees the same numbers."""
+    path = fresh_dir(spark, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    return spark.read.parquet(path)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that score below ``REJECTED_FROM``, learning from all labels."""
-    scores = toxicity_scores(docs, read_table(spark, data_dir, "labels"))
-    toxic = scores.where(F.col("score") >= REJECTED_FROM).select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(spark, docs)
+    scores = toxicity_scores(rows, read_table(spark, data_dir, "labels"), row="_row")
+    toxic = scores.where(F.col("score") >= REJECTED_FROM).select("_row")
+    return rows.join(toxic, "_row", "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    dropped = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near duplicates: the one with the smallest id, if any has one."""
+    rows = _numbered(spark, docs)
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    groups = checkpoint(groups.join(rows.select("_row", "doc_id"), "_row"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    dropped = groups.select("_row").join(kept, "_row", "left_anti")
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

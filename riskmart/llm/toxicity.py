@@ -76,18 +76,18 @@ def features(text: str | None, insults: frozenset[str], learnt: frozenset[str])
     ]
 
 
-def text_features(docs: DataFrame, learnt: frozenset[str]) -> DataFrame:
-    """``doc_id`` and the features of every text."""
+def text_features(docs: DataFrame, learnt: frozenset[str], row: str | None = None) -> DataFrame:
+    """``doc_id``, the features of every text, and as ``row_number`` the column named by ``row``."""
     insults = frozenset(INSULTS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [features(t.as_py(), insults, learnt) for t in batch.column(1)]
             columns = [pa.array(c, pa.float64()) for c in zip(*rows, strict=True)] or [pa.array([], pa.float64())] * len(FEATURES)
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", *FEATURES])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *columns], ["doc_id", "row_number", *FEATURES])
 
-    columns = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return columns.mapInArrow(run, ", ".join(["doc_id long", *(f"{f} double" for f in FEATURES)]))
+    columns = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), (F.col(row) if row else F.lit(None)).cast("long").alias("row_number"))
+    return columns.mapInArrow(run, ", ".join(["doc_id long", "row_number long", *(f"{f} double" for f in FEATURES)]))
 
 
 def telling_words(examples: DataFrame) -> frozenset[str]:
@@ -106,15 +106,16 @@ def telling_words(examples: DataFrame) -> frozenset[str]:
     return frozenset(r[0] for r in telling.select("word").collect())
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, row: str | None = None) -> DataFrame:
     """Score every text between 0 and 1, learning from ``labels`` (``doc_id``, ``toxic``).
 
     About ``max_examples`` labels are used, picked by a hash of the id; a quarter of them is
     kept from the trees for calibration. Returns ``doc_id`` and ``score`` for each row of
     ``docs``. Null and blank texts are scored as texts without any words. Null labels are left
     out. If the examples do not show both classes, every score is their share of toxic ones,
-    or 0 without examples.
+    or 0 without examples. If ``row`` names a column of whole numbers, it is returned as well.
     """
+    returned = ["doc_id", *([F.col("row_number").alias(row)] if row else [])]
     wanted = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
     wanted = wanted.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     share = min(1.0, max_examples / max(1, wanted.count()))
@@ -122,22 +123,22 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_
     examples = checkpoint(wanted.where(place < int(share * 1_000_000)).withColumn("calibrates", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0))
     small = F.broadcast(examples)  # at most about max_examples short rows
     learnt = telling_words(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).join(small.where("NOT calibrates"), "doc_id"))
-    table = checkpoint(text_features(docs, learnt - frozenset(INSULTS)))
+    table = checkpoint(text_features(docs, learnt - frozenset(INSULTS), row))
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(table)
     taught = checkpoint(vectors.join(small, "doc_id").coalesce(4))
     seen = {(r[0], r[1]): r[2] for r in taught.groupBy("calibrates", "toxic").count().collect()}
     if not seen.get((False, 0)) or not seen.get((False, 1)):
         toxic = sum(n for (_, t), n in seen.items() if t)
-        return table.select("doc_id", F.lit(toxic / max(1, sum(seen.values()))).alias("score"))
+        return table.select(*returned, F.lit(toxic / max(1, sum(seen.values()))).alias("score"))
     trees = GBTClassifier(labelCol="toxic", maxIter=20, maxDepth=3, stepSize=0.2, seed=1).fit(taught.where("NOT calibrates"))
     raw = F.element_at(vector_to_array("probability"), 2)
-    scored = trees.transform(vectors).select("doc_id", raw.alias("raw"))
+    scored = trees.transform(vectors).select(*returned, raw.alias("raw"))
     if not seen.get((True, 0)) or not seen.get((True, 1)):
         return scored.withColumnRenamed("raw", "score")
     held = trees.transform(taught.where("calibrates")).select(F.col("toxic").cast("double").alias("label"), raw.alias("raw"))
     curve = IsotonicRegression(featuresCol="raw", labelCol="label").fit(held)
     # A trace of the trees' own output keeps texts apart that calibration puts on one level.
-    return curve.transform(scored).select("doc_id", (0.999 * F.col("prediction") + 0.001 * F.col("raw")).alias("score"))
+    return curve.transform(scored).select("doc_id", *([row] if row else []), (0.999 * F.col("prediction") + 0.001 * F.col("raw")).alias("score"))
 
 
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
