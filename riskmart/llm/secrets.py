@@ -1,17 +1,17 @@
 r"""Secrets in text: three fixed patterns, and random-looking strings found by a test battery.
 
 The fixed patterns are assignments of a password, token or key, access keys, and long
-hexadecimal strings. Besides, every long unbroken string over a known encoding (digits and
-A-F, or the Base64 alphabet) is tested for randomness: a chi-squared test that its characters
-use the alphabet evenly, a runs test, and a serial correlation test. A key passes all three;
-words, paths and repeated filler fail at least one.
+hexadecimal strings. Besides, every long unbroken string over a known encoding (hexadecimal,
+Base32, digits with letters of one case, or Base64) is tested for randomness: a chi-squared
+test that its characters use the alphabet evenly, a runs test, and a serial correlation test.
+A key passes all three; words, paths and repeated filler fail at least one. A string with
+slashes may be a path that holds a key, so if it fails, each part between slashes is tested.
 
 A rejected test dismisses a string, so a false discovery is a secret lost. The smallest
 p-value of the three, corrected for three tests, goes through the Benjamini-Hochberg
 procedure within each encoding and length class, because long strings fail far more easily
 than short ones. Thresholds come from counts per p-value bin, a table that stays small
-however many strings there are. What is not dismissed is reported, if it also has the mix of
-character kinds that keys have.
+however many strings there are. What is not dismissed is reported.
 
 Everything is a DataFrame expression. Positions are in code points, ends exclusive.
 """
@@ -27,14 +27,20 @@ ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?(
 #: Each kind with a pattern, the group that must have a least length, and that length.
 PATTERNS = (("assign", ASSIGN, 1, 6), ("access", r"AKIA[A-Z0-9]{16,}", 0, 20), ("hex", r"[0-9a-f]{24,}", 0, 24))
 KINDS = (*(p[0] for p in PATTERNS), "random")
-#: Long strings that some encoding could have produced. They hold a digit and no white space.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])[A-Za-z0-9+/_-]{24,}={0,2}"
+#: Long strings that some encoding could have produced, and such strings between slashes.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}={0,2}"
+PART = r"(?<![A-Za-z0-9+_-])[A-Za-z0-9+_-]{24,}={0,2}"
 #: What any hexadecimal or candidate string holds; most texts have no run that long.
 LONG_RUN = "[A-Za-z0-9+/_-]{24}"
 FALSE_DISCOVERY_RATE = 0.01
 REPLACEMENT = "[secret]"
-HEX_DIGITS = "0123456789abcdef"
-BASE64_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+#: Encodings from the smallest alphabet on: what their strings look like, and their digits in order.
+ENCODINGS = (
+    ("hex", "^([0-9a-f]+|[0-9A-F]+)$", "0123456789abcdef"),
+    ("base32", "^([a-z2-7]+|[A-Z2-7]+)$", "abcdefghijklmnopqrstuvwxyz234567"),
+    ("base36", "^([0-9a-z]+|[0-9A-Z]+)$", "0123456789abcdefghijklmnopqrstuvwxyz"),
+    ("base64", "", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
+)
 BINS_PER_DECADE = 20
 
 
@@ -87,19 +93,21 @@ def _let(value: Column, body) -> Column:
 def randomness(value: Column) -> Column:
     """The battery's result for a string: (encoding, n, p).
 
-    The encoding is hexadecimal if it can be, else Base64. A character's code is its place
+    The encoding is the first of ``ENCODINGS`` that it can be. A character's code is its place
     in the encoding's alphabet. ``p`` is small if the string is unlikely to be random; for
     fewer than two characters it is 1.
     """
     body = F.regexp_replace(value, "=+$", "")
-    hexadecimal = body.rlike("^([0-9a-f]+|[0-9A-F]+)$")
-    alphabet = F.when(hexadecimal, F.lit(HEX_DIGITS)).otherwise(F.lit(BASE64_DIGITS))
-    text = F.when(hexadecimal, F.lower(body)).otherwise(F.translate(body, "-_", "+/"))
+    number = F.when(body.rlike(ENCODINGS[0][1]), 1).when(body.rlike(ENCODINGS[1][1]), 2).when(body.rlike(ENCODINGS[2][1]), 3).otherwise(4)
     read = _let(
-        F.struct(text.alias("text"), alphabet.alias("alphabet"), hexadecimal.alias("hex")),
+        F.struct(
+            F.when(number < 4, F.lower(body)).otherwise(F.translate(body, "-_", "+/")).alias("text"),
+            F.element_at(F.array(*(F.lit(digits) for *_, digits in ENCODINGS)), number).alias("alphabet"),
+            F.element_at(F.array(*(F.lit(name) for name, *_ in ENCODINGS)), number).alias("encoding"),
+        ),
         lambda s: F.struct(
             F.transform(F.filter(F.split(s["text"], ""), lambda c: c != ""), lambda c: (F.instr(s["alphabet"], c) - 1).cast("double")).alias("codes"),
-            F.when(s["hex"], "hex").otherwise("base64").alias("encoding"),
+            s["encoding"].alias("encoding"),
             F.length(s["alphabet"]).cast("double").alias("k"),
         ),
     )
@@ -151,6 +159,15 @@ def _candidates(text: Column) -> Column:
     return _spans(text, "random", CANDIDATE, 0, 24)
 
 
+def _parts(spans: Column) -> Column:
+    """The long strings between slashes of the given ones."""
+
+    def within(x: Column) -> Column:
+        return F.transform(_spans(x["value"], "random", PART, 0, 24), lambda p: F.struct((x["s"] + p["s"]).alias("s"), (x["s"] + p["e"]).alias("e"), p["kind"].alias("kind"), p["value"].alias("value")))
+
+    return F.flatten(F.transform(F.filter(spans, lambda x: x["value"].contains("/")), within))
+
+
 def dismissal_limits(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> dict[str, int]:
     """Per encoding and length class, the p-value bin from which strings are not random.
 
@@ -159,7 +176,8 @@ def dismissal_limits(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> dic
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     texts = docs.select(text.alias("text")).where(text.rlike(LONG_RUN)).withColumn("_long_run", F.lit(True))
-    values = texts.select(F.explode(_candidates(F.col("text"))).alias("c")).select("c.value").distinct()
+    found = texts.select("_long_run", _candidates(F.col("text")).alias("c"))
+    values = found.select(F.explode(F.concat("c", _parts(F.col("c")))).alias("c")).select("c.value").distinct()
     tested = values.select(randomness(F.col("value")).alias("r")).select(_class(F.col("r")).alias("class"), _bin(F.col("r")).alias("bin"))
     group = Window.partitionBy("class")
     smaller = group.orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding, 0)
@@ -181,8 +199,7 @@ def with_secrets(docs: DataFrame, limits: dict[str, int]) -> DataFrame:
     known = F.create_map(*(F.lit(x) for item in {"": 0, **limits}.items() for x in item))
 
     def random(value: Column) -> Column:
-        mixed = value.rlike("[0-9]") & value.rlike("[a-z]") & value.rlike("[A-Z]")
-        return _let(randomness(value), lambda r: ((r["encoding"] == "hex") | mixed) & (_bin(r) < F.coalesce(F.try_element_at(known, _class(r)), F.lit(1 << 30))))
+        return _let(randomness(value), lambda r: _bin(r) < F.coalesce(F.try_element_at(known, _class(r)), F.lit(1 << 30)))
 
     def ordered(spans: Column) -> Column:
         kinds = F.array(*map(F.lit, KINDS))
@@ -191,7 +208,9 @@ def with_secrets(docs: DataFrame, limits: dict[str, int]) -> DataFrame:
 
     found = docs.withColumn("_long_run", text.rlike(LONG_RUN))
     found = found.withColumn("_base", F.concat(*(_spans(text, *p) for p in PATTERNS))).withColumn("_more", _candidates(text))
-    found = found.withColumn("_more", F.when(F.size("_more") > 0, F.filter("_more", lambda x: random(x["value"]))).otherwise(F.col("_more")))
+    found = found.withColumn("_random", F.filter("_more", lambda x: random(x["value"])))
+    found = found.withColumn("_parts", _parts(F.array_except("_more", "_random")))
+    found = found.withColumn("_more", F.concat("_random", F.filter("_parts", lambda x: random(x["value"])))).drop("_random", "_parts")
     return found.withColumn("base_spans", ordered(F.col("_base"))).withColumn("spans", ordered(F.concat("_base", "_more"))).drop("_base", "_more", "_long_run")
 
 
