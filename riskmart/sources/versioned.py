@@ -20,6 +20,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._published: list[int] = []
 
     def _fs_and_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -68,8 +69,22 @@ class VersionedTable:
         """Write ``df`` as the next version and return its number."""
         version = self._next_version()
         df.write.mode("errorifexists").parquet(self.version_path(version))
+        self._published.append(version)
         return version
 
+    def retire(self) -> list[int]:
+        """Remove the versions that this object published and a newer one has replaced.
+
+        The newest committed version always stays, and so do versions written by anyone else.
+        Call it only when no reader still works on an older version. Returns what was removed.
+        """
+        old = [v for v in self._published if v < (self.current_version() or 0)]
+        for version in old:
+            fs, path = self._fs_and_path(self.version_path(version))
+            fs.delete(path, True)
+            self._published.remove(version)
+        return old
+
     def read(self, schema: T.StructType | None = None) -> DataFrame:
         """The newest committed version; an empty frame of ``schema`` when there is none."""
         version = self.current_version()
