@@ -14,9 +14,9 @@ import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskmart.plans import build, changes, cleaning, delivered, streams, warehouse
+from riskmart.plans import build, changes, cleaning, delivered, history, streams, warehouse
 
-_MODULES = (cleaning, delivered, warehouse, changes, streams, build)
+_MODULES = (cleaning, delivered, warehouse, changes, streams, build, history)
 
 
 def runnable() -> dict:

@@ -203,7 +203,7 @@ def quarantine(parsed: DataFrame, source: str) -> DataFrame:
     )
 
 
-def files_from_paths(spark, paths: str | list[str], source: str, path_glob: str | None = None) -> DataFrame:
+def files_from_paths(spark, paths: str | list[str], source: str, path_glob: str | None = None, recursive: bool = False) -> DataFrame:
     """Delivered CSV files read from storage as the file table the operators take:
     file_id, path, source, body, modified_at.
 
@@ -211,7 +211,7 @@ def files_from_paths(spark, paths: str | list[str], source: str, path_glob: str
     UTF-8. ``file_id`` numbers the files of one call from 0 by modification time, then
     path, so that earlier files come first wherever lines are ordered.
     """
-    reader = spark.read.format("binaryFile")
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
     raw = reader.load(paths)
