@@ -109,17 +109,18 @@ def integer_vectors(table: DataFrame, scale: int = SCALE) -> DataFrame:
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The k vectors with the highest inner product for each query, without the query's own id.
 
-    Both tables have ``vec_id`` and ``x``, integers of one length. Every block of queries
-    meets every shard of vectors, each of bounded size. Returns ``query_id``, ``rank`` from 1,
+    Both tables have ``vec_id`` and ``x``, integers. A query is compared with the vectors of its
+    own length. Every block of queries meets every shard of vectors, each of bounded size. Returns ``query_id``, ``rank`` from 1,
     ``vec_id`` and ``score``; ties go to the smaller vec_id. A query has fewer rows if there
-    are fewer vectors. Rows that repeat a ``vec_id`` are vectors of their own.
+    are fewer vectors. Rows that repeat a ``vec_id`` are vectors of their own; of queries that
+    repeat one, the smallest ``x`` counts.
     """
     shards, blocks = -(-vectors.count() // SHARD) or 1, -(-queries.count() // QUERY_BLOCK) or 1
-    placed = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id", "x"), F.lit(shards)))
+    placed = vectors.select("vec_id", "x", F.size("x").alias("length")).withColumn("shard", F.pmod(F.xxhash64("vec_id", "x"), F.lit(shards)))
     placed = placed.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
-    asked = queries.dropDuplicates(["vec_id"]).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
+    asked = queries.groupBy("vec_id").agg(F.min("x").alias("x")).withColumn("length", F.size("x")).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
     asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))))
-    found = placed.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block")).applyInArrow(_search(k), "query_id long, vec_id long, score long")
+    found = placed.groupBy("length", "shard", "block").cogroup(asked.groupBy("length", "shard", "block")).applyInArrow(_search(k), "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
