@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 WORD_BPE = "word_bpe_49k.json"
 TEXTS_AT_ONCE = 256
-_MAX_WORDS_KEPT = 1_000_000
+_MAX_WORDS_KEPT = 300_000
 #: UTF-8 of visible characters up to U+00FF, which have one form only and lower-case one by one.
 _PLAIN = re.compile(rb"(?:[!-~]|\xc2[\xa1-\xbf]|\xc3[\x80-\xbf])+").fullmatch
 #: Byte-level vocabularies spell bytes that are no visible Latin-1 character as U+0100 and up, in order.
