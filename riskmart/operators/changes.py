@@ -10,9 +10,12 @@ these links resolves a chain of n changes in about log2(n) joins, over the chang
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskmart.operators.constraints import LANGUAGES
 from riskmart.session import checkpoint
 from riskmart.sources.tables import LANGUAGE_COLUMNS
 
@@ -57,6 +60,38 @@ def previous_state(changes: DataFrame, first: DataFrame, key: str = "Language_ID
     return joined.withColumn("before", F.coalesce("before", "__carried")).drop("__span", "__carried")
 
 
+def refusals(changes: DataFrame, languages: DataFrame, families: DataFrame, genera: DataFrame) -> DataFrame:
+    """Every change, once, with the ``Reason`` why the declared constraints refuse it, or null.
+
+    Changes are judged in ``seq`` order, and refused ones have no effect on later ones. Whether
+    a language exists before a change depends only on the last valid insert or delete before
+    it, refused or not: after the one it exists, after the other it does not. So no change has
+    to wait for the verdict on another, and spans of ``seq`` are judged apart.
+    """
+    key = "Language_ID"
+    known = {"Family_ID": families, "Genus_ID": genera}
+    rows = changes.dropDuplicates(["seq"]).withColumn("__span", F.floor(F.col("seq") / SEQS_PER_SPAN))
+    for column, parents in known.items():
+        ids = parents.select(F.col(column).alias(f"__{column}")).distinct()
+        rows = rows.join(ids, F.col(column) == F.col(f"__{column}"), "left")
+    too_long = reduce(Column.__or__, [F.coalesce(F.length(c) > n, F.lit(False)) for c, n in LANGUAGES.max_length.items()])
+    lost = {c: F.col(c).isNotNull() & F.col(f"__{c}").isNull() for c in known}
+    fault = F.when(F.col("op") == "D", None).when(too_long, "too_long").when(lost["Family_ID"], "missing_family").when(lost["Genus_ID"], "missing_genus")
+    rows = rows.withColumn("__fault", fault).drop(*[f"__{c}" for c in known])
+    rows = rows.withColumn("__sets", F.when(F.col("op") == "D", False).when((F.col("op") == "I") & F.col("__fault").isNull(), True))
+
+    def before(value: str, *group: str, order: str) -> Column:
+        return F.last(value, ignorenulls=True).over(Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+
+    ends = rows.groupBy(key, "__span").agg(F.max_by("__sets", F.when(F.col("__sets").isNotNull(), F.col("seq"))).alias("__last"))
+    first = languages.select(key).distinct().withColumn("__first", F.lit(True))
+    carried = ends.join(first, key, "left").select(key, "__span", F.coalesce(before("__last", key, order="__span"), "__first", F.lit(False)).alias("__carried"))
+    rows = rows.withColumn("__within", before("__sets", key, "__span", order="seq")).join(carried, [key, "__span"])
+    exists = F.coalesce("__within", "__carried")
+    reason = F.when((F.col("op") == "I") & exists, "repeated_key").when((F.col("op") != "I") & ~exists, "no_such_language").otherwise(F.col("__fault"))
+    return rows.select(*changes.columns, reason.alias("Reason"))
+
+
 def dimension_changes(changes: DataFrame, dim: str, ops: tuple[str, ...] = ("delete", "rekey")) -> DataFrame:
     """One dimension's changes as (change_id, op, old_id, new_id)."""
     return changes.where((F.col("dim") == dim) & F.col("op").isin(*ops)).select(

@@ -69,6 +69,67 @@ def macroarea_mart(wide: DataFrame) -> DataFrame:
     return rate_mart(wide, ["Macroarea"])
 
 
+#: Reports by group: the columns that each of them groups by.
+RATE_REPORTS = {"family": ["Family_Name"], "genus": ["Family_Name", "Genus_Name"], "macroarea": ["Macroarea"]}
+
+
+def all_rates(wide: DataFrame) -> DataFrame:
+    """The family, genus and macroarea marts in one frame (``Report``, ``Group_1``, ``Group_2``, measures).
+
+    The wide table is read once: its rows are counted per family, genus and macroarea
+    together, and each report adds up these few counts.
+    """
+    keys = ["Family_Name", "Genus_Name", "Macroarea"]
+    counts = wide.groupBy(*keys).agg(F.count("*").alias("n"), F.sum(risk_flag(F.col("Status"))).alias("e"))
+    # Spark numbers a set by the columns it leaves out, the last one as the lowest bit.
+    left_out = {name: sum(1 << i for i, k in enumerate(reversed(keys)) if k not in used) for name, used in RATE_REPORTS.items()}
+    report = F.create_map(*[F.lit(v) for name, number in left_out.items() for v in (number, name)])
+    totals = counts.groupingSets([[F.col(k) for k in used] for used in RATE_REPORTS.values()], *keys).agg(
+        F.grouping_id().cast("int").alias("left_out"), F.sum("n").alias("Total_Languages"), F.sum("e").alias("Endangered_Languages")
+    )
+    return totals.select(
+        report[F.col("left_out")].alias("Report"),
+        F.when(F.col("left_out") == left_out["macroarea"], F.col("Macroarea")).otherwise(F.col("Family_Name")).alias("Group_1"),
+        F.col("Genus_Name").alias("Group_2"),
+        "Total_Languages",
+        "Endangered_Languages",
+        rate_percentage(F.col("Endangered_Languages"), F.col("Total_Languages")).alias("Endangerment_Rate_Percentage"),
+    )
+
+
+def with_interval(rates: DataFrame, z: float = 1.96) -> DataFrame:
+    """Add the Wilson score interval of each rate, in percent; 95% for the given ``z``.
+
+    It stays within 0 and 100 and is wide for small groups, so groups of all sizes compare.
+    """
+    n, e = F.col("Total_Languages").cast("double"), F.col("Endangered_Languages").cast("double")
+    p = e / n
+    half = z * F.sqrt(p * (1 - p) / n + z * z / (4 * n * n))
+    middle, scale = p + z * z / (2 * n), 100 / (1 + z * z / n)
+    return rates.select(
+        "*",
+        F.when(e == 0, F.lit(0.0)).otherwise(scale * (middle - half)).alias("Lower_Percentage"),
+        F.when(e == n, F.lit(100.0)).otherwise(scale * (middle + half)).alias("Upper_Percentage"),
+    )
+
+
+def country_rates(wide: DataFrame) -> DataFrame:
+    """Rates per country, and how many at-risk rows list no other country.
+
+    A row counts once for each distinct code in ``Countrycodes``. Rows without any code form
+    the null country.
+    """
+    codes = F.array_distinct(F.filter(F.split("Countrycodes", " "), lambda c: c != ""))
+    rows = wide.select(codes.alias("codes"), risk_flag(F.col("Status")).alias("risk"))
+    rows = rows.select(F.explode_outer("codes").alias("Country"), "risk", (F.coalesce(F.size("codes"), F.lit(0)) <= 1).alias("alone"))
+    counts = rows.groupBy("Country").agg(
+        F.count("*").alias("Total_Languages"),
+        F.sum("risk").alias("Endangered_Languages"),
+        F.count_if(F.col("alone") & (F.col("risk") == 1)).alias("Endangered_Only_Here"),
+    )
+    return counts.withColumn("Endangerment_Rate_Percentage", rate_percentage("Endangered_Languages", "Total_Languages"))
+
+
 def rank_order(keys: list[str]) -> list[Column]:
     """Highest rate first, ties by the group keys ascending with nulls first."""
     return [F.col("Endangerment_Rate_Percentage").desc_nulls_last()] + [F.col(k).asc_nulls_first() for k in keys]

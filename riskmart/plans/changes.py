@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from riskmart.functions import at_risk, clean_status_sql, rate_percentage, risk_flag
 from riskmart.operators import changes as chg
 from riskmart.operators import marts
-from riskmart.session import fresh_dir
+from riskmart.plans.warehouse import refresh_snapshot, refresh_wide_table, warehouse_tables
+from riskmart.session import checkpoint, fresh_dir
 from riskmart.sources.tables import read_table
 from riskmart.sources.versioned import VersionedTable
 
@@ -52,6 +53,21 @@ def language_upsert_batch(spark: SparkSession, data_dir: str, table_dir: str | N
     )
 
 
+def change_guard_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the language change log as far as the declared constraints allow.
+
+    Publishes the languages with the applied changes, the refused changes with all their
+    columns, and the wide table under ``out_dir``. Returns the refused changes with the reason.
+    """
+    out = out_dir or fresh_dir(spark, "guarded")
+    tables = warehouse_tables(spark, data_dir)
+    judged = checkpoint(chg.refusals(read_table(spark, data_dir, "language_changes"), **tables))
+    refused = refresh_snapshot(judged.where("Reason IS NOT NULL"), f"{out}/refused")
+    languages = upsert_batch(tables["languages"], judged.where("Reason IS NULL"), f"{out}/languages")
+    refresh_wide_table(marts.denormalize(languages, tables["families"], tables["genera"]), f"{out}/wide")
+    return refused.select("seq", "op", "Language_ID", "Reason")
+
+
 def _deleted_families(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = read_table(spark, data_dir, "dim_changes")
     return chg.dimension_changes(changes, "family", ("delete",)).select(F.col("old_id").alias("__del")).distinct()

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmart import functions as fx
+from riskmart.functions.geo import distance_km, on_globe
 from riskmart.operators import conform as cf
 from riskmart.operators import marts
 from riskmart.operators.numbering import number_rows
@@ -27,6 +28,7 @@ from riskmart.operators.quality import (
     union_all,
     with_key,
 )
+from riskmart.operators.repairs import suggest_codes
 from riskmart.session import fresh_dir
 from riskmart.sources.tables import read_table
 
@@ -131,6 +133,13 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(frames)
 
 
+def orphan_key_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each code that the catalogue lacks, the line it most likely means."""
+    lines = read_table(spark, data_dir, "languoids").select("line_no", "id", "name", "level")
+    kept = kept_source(lines, "id").where((F.col(KEY) != "") & (F.col("level") != "family"))
+    return suggest_codes(orphan_keys(spark, data_dir).where("key_value IS NOT NULL"), kept)
+
+
 def source_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key quality per raw source in one row: rows, missing codes, repeated codes, rows
     kept after dedupe and orphans.
@@ -206,6 +215,26 @@ def geo_suffix_join(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def geo_source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Languages whose own geography and the geography export disagree.
+
+    ``Mixed_Point`` marks those whose merged point takes one coordinate from each source.
+    """
+    rows = geo_suffix_join(spark, data_dir)
+    own, geo = [[F.col(f"{c}_{s}") for c in ("Latitude", "Longitude")] for s in ("WALS", "Geo")]
+    missing = F.when(geo[0].isNull(), own[0]).otherwise(own[1])
+    mixed = (geo[0].isNull() != geo[1].isNull()) & missing.isNotNull()
+    macroarea = F.coalesce(F.col("Macroarea_WALS") != F.col("Macroarea_Geo"), F.lit(False))
+    moved = F.coalesce(own[0] != geo[0], F.lit(False)) | F.coalesce(own[1] != geo[1], F.lit(False))
+    return rows.where(mixed | macroarea | moved).select(
+        "line_no",
+        "glottocode",
+        F.when(on_globe(*own) & on_globe(*geo), F.round(distance_km(*own, *geo), 3)).alias("Distance_km"),
+        macroarea.alias("Macroarea_Differs"),
+        mixed.alias("Mixed_Point"),
+    )
+
+
 def _merged(spark: SparkSession, data_dir: str) -> DataFrame:
     src = _sources(spark, data_dir)
     return cf.merged_records(src["language_records"], src["languoids"], src["geo_points"])

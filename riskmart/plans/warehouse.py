@@ -210,6 +210,16 @@ def map_tile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.tile_counts(marts.map_markers(wide_rows(spark, data_dir)))
 
 
+def rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every family, genus and macroarea rate with its 95% interval, whatever the group's size."""
+    return marts.with_interval(marts.all_rates(wide_rows(spark, data_dir)))
+
+
+def country_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rates per country, with the at-risk languages that are found nowhere else."""
+    return marts.country_rates(wide_rows(spark, data_dir))
+
+
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Findings of the declared key, required-column, uniqueness and length rules."""
     return cs.constraint_violations(warehouse_tables(spark, data_dir))
