orphan_key_repairs: shuffle only the nearest names of misspelt ones

Symptom: The search for near names moved far more data than the query reads, and broadcast a table that grows with the input.
Evidence: On 0.05 GB it found 1,067,000 name pairs, shuffled 704,000 of them to keep 11,500, and broadcast 46 MB of name pieces that Spark had estimated at 0.2 MB.
Fix: Names that stand in the catalogue are matched exactly first, the rest look for pieces in fewer places, farther names are dropped before the shuffle, and pieces are joined without a broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 862 -> 525 s, shuffle 0.76 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.14 GB, longest task 32 -> 13 s, peak JVM execution memory of a task 505 -> 505 MB; at 6 GB of input CPU 6936 -> 4058 s, shuffle 3.39 -> 2.34 GB, spill 23.34 -> 23.32 GB, read 1.16 -> 0.85 GB, longest task 274 -> 274 s, peak JVM execution memory of a task 1310 -> 1545 MB; with hot keys, at 1 GB of input CPU 807 -> 514 s, shuffle 0.75 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.14 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 606 -> 606 MB.

@@ -2,8 +2,9 @@
 
 A misspelt code is found again by its language's name. Two names at most two edits apart
 share a piece: cut one of them in three, and at least one part is free of edits, so it stands
-in the other name, moved by two places at most. Joining on these pieces finds every such pair
-without comparing all names.
+in the other name, moved by two places at most. One such part has no more edits before it than
+parts, and no more behind it, which leaves few places to look at. Joining on these pieces finds
+every such pair without comparing all names.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ explode(array_distinct(transform(
   filter(
     flatten(transform(sequence(greatest(0, length({name}) - {edits}), length({name}) + {edits}), size ->
       flatten(transform(sequence(0, {edits}), part ->
-        transform(sequence(-{edits}, {edits}), moved -> struct(
+        transform(sequence(greatest(-part, length({name}) - size + part - {edits}), least(part, length({name}) - size - part + {edits})), moved -> struct(
           size AS size, part AS part, int(size * part / {parts}) + moved AS at,
           int(size * (part + 1) / {parts}) - int(size * part / {parts}) AS width)))))),
     p -> p.at >= 0 AND p.at + p.width <= length({name})),
@@ -41,12 +42,18 @@ def near_names(wanted: DataFrame, names: DataFrame, edits: int = MOST_EDITS) ->
     inserted, deleted or replaced. Returns ``wanted``, ``name`` and ``distance``; texts without a
     near name have no row.
     """
+    same = F.col("wanted") == F.col("name")
+    exact = wanted.join(names, same, "left_semi").select("wanted", F.col("wanted").alias("name"), F.lit(0).alias("distance"))
+    misspelt = wanted.where("wanted IS NOT NULL").join(names, same, "left_anti")
     sizes = {"edits": edits, "parts": edits + 1}
     pieces = names.where("name IS NOT NULL").select("name", F.expr(_PIECES.format(name="name", **sizes)).alias("p")).select("name", "p.*")
-    places = wanted.where("wanted IS NOT NULL").select("wanted", F.expr(_PLACES.format(name="wanted", **sizes)).alias("p")).select("wanted", "p.*")
-    pairs = places.join(pieces, ["size", "part", "piece"]).select("wanted", "name", F.levenshtein("wanted", "name", edits).alias("distance"))
-    least = F.min("distance").over(Window.partitionBy("wanted"))
-    return pairs.where("distance >= 0").distinct().withColumn("least", least).where("distance = least").drop("least")
+    places = misspelt.select("wanted", F.expr(_PLACES.format(name="wanted", **sizes)).alias("p")).select("wanted", "p.*")
+    # Spark takes the pieces to be as few as their texts, and would broadcast a table many times the allowed size.
+    pairs = places.join(pieces.hint("merge"), ["size", "part", "piece"]).select("wanted", "name", F.levenshtein("wanted", "name", edits).alias("distance"))
+    # A rank, unlike a minimum, lets Spark drop the farther names of each partition before the shuffle.
+    rank = F.rank().over(Window.partitionBy("wanted").orderBy("distance"))
+    nearest = pairs.where("distance >= 0").withColumn("rank", rank).where("rank = 1").drop("rank").distinct()
+    return exact.unionByName(nearest)
 
 
 def suggest_codes(orphans: DataFrame, catalogue: DataFrame) -> DataFrame:

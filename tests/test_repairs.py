@@ -1,5 +1,7 @@
 """Suggested codes against a comparison of all names."""
 
+import re
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -43,6 +45,20 @@ def test_no_near_name_is_missed(spark, names, wanted):
     assert {tuple(r) for r in found.collect()} == {(w, n, least[w]) for w in wanted for n in names if least[w] <= 2 and edits(w, n) == least[w]}
 
 
+def test_only_nearest_names_are_shuffled(spark):
+    wanted, names = spark.createDataFrame([("ume",)], "wanted string"), spark.createDataFrame([("umea",)], "name string")
+    plan = near_names(wanted, names)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"WindowGroupLimit \[wanted#\d+\], \[distance#\d+ ASC NULLS FIRST\], rank\(distance#\d+\), 1, Partial", plan)
+    assert re.search(r"SortMergeJoin \[size#\d+, part#\d+, piece#\d+\]", plan)
+
+
+def test_exact_and_null_names(spark):
+    wanted = spark.createDataFrame([("ume",), ("umo",), ("",), (None,), ("far away",)], "wanted string")
+    names = spark.createDataFrame([("ume",), ("uma",), ("umi",), (None,)], "name string")
+    found = sorted(tuple(r) for r in near_names(wanted, names).collect())
+    assert found == [("ume", "ume", 0), ("umo", "uma", 1), ("umo", "ume", 1), ("umo", "umi", 1)]
+
+
 def test_empty_and_null_names(spark):
     orphans = spark.createDataFrame([("a", "abcd1234", None), ("a", "abcd1235", " Ume ")], "source string, key_value string, Name string")
     lines = spark.createDataFrame([(2, "abcd1299", "ume"), (1, "zzzz9999", "Ume"), (3, "abcd0000", None)], "line_no long, id string, name string")
