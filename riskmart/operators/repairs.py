@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmart.functions import strip_ws
+from riskmart.session import checkpoint
 
 MOST_EDITS = 2
 
@@ -64,6 +65,7 @@ def suggest_codes(orphans: DataFrame, catalogue: DataFrame) -> DataFrame:
     and then to the earliest line. Every orphan is returned, without a suggestion if no name is
     within ``MOST_EDITS``.
     """
+    orphans = checkpoint(orphans)  # read three times, and finding them takes joins of whole sources
     lines = catalogue.select("line_no", "id", strip_ws("name").alias("shown"), F.lower(strip_ws("name")).alias("name"))
     asked = orphans.select("source", "key_value", "Name", F.lower(strip_ws("Name")).alias("wanted"))
     near = near_names(asked.select("wanted").distinct(), lines.select("name").distinct())

@@ -137,6 +137,8 @@ def orphan_key_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each code that the catalogue lacks, the line it most likely means."""
     lines = read_table(spark, data_dir, "languoids").select("line_no", "id", "name", "level")
     kept = kept_source(lines, "id").where((F.col(KEY) != "") & (F.col("level") != "family"))
+    # With the key as the id, finding names and finding their lines need the same columns and share one shuffle.
+    kept = kept.withColumn("id", F.col(KEY))
     return suggest_codes(orphan_keys(spark, data_dir).where("key_value IS NOT NULL"), kept)
 
 

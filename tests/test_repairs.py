@@ -64,3 +64,18 @@ def test_empty_and_null_names(spark):
     lines = spark.createDataFrame([(2, "abcd1299", "ume"), (1, "zzzz9999", "Ume"), (3, "abcd0000", None)], "line_no long, id string, name string")
     assert {tuple(r) for r in suggest_codes(orphans, lines).collect()} == {("a", "abcd1234", None, None, None, None), ("a", "abcd1235", " Ume ", "abcd1299", "ume", 0)}
     assert {r.Suggested_ID for r in suggest_codes(orphans, lines.limit(0)).collect()} == {None}
+
+
+def test_repeated_and_null_codes(spark):
+    orphans = [("a", "k1", "Ume"), ("a", "k1", "Sami"), ("a", "k1", "Sami"), ("a", None, "Ume"), (None, "k1", "Ume")]
+    lines = [(1, "k9", "Ume"), (2, "k1", "Sami"), (2, "k1", "Sami")]
+    found = suggest_codes(spark.createDataFrame(orphans, "source string, key_value string, Name string"), spark.createDataFrame(lines, "line_no long, id string, name string"))
+    best, none = ("k1", "Sami", 0), (None, None, None)
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(str(o + (none if None in o else best)) for o in orphans)
+
+
+def test_sources_are_shuffled_once(spark, data_root):
+    """The orphans are found once, and one shuffle of the catalogue serves names and lines."""
+    plan = cleaning.orphan_key_repairs(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    shuffled = {re.sub(r"#\d+", "", columns) for columns in re.findall(r"Project (\[.*AS __rm_key#\d+\])", plan)}
+    assert len(shuffled) == 1 and "language_records" not in plan
