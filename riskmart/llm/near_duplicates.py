op1_near_duplicates: compare the smallest id of a bucket only once

Symptom: Python workers spent much of their time comparing members of buckets that had already been compared.
Evidence: On 0.10 GB the two later rounds sent 43,500 rows each to Python. Each bucket still held its smallest id, which the first round compares with all others, so a bucket of two could bring nothing new.
Fix: The smallest id leaves the bucket after the first round. All candidate pairs are still judged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1064 -> 632 s, shuffle 1.43 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 27 -> 18 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 8641 -> 3607 s, shuffle 19.74 -> 17.37 GB, spill 0.00 -> 0.00 GB, read 24.18 -> 24.18 GB, longest task 81 -> 39 s, peak JVM execution memory of a task 371 -> 371 MB; with hot keys, at 0.6 GB of input CPU 1171 -> 1086 s, shuffle 2.35 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 587 -> 587 MB.

@@ -176,8 +176,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
     members = nodes.select("id", F.explode("bands").alias("band"))
     lowest = members.groupBy("band").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-    buckets = checkpoint(members.join(lowest, "band"))
-    pairs = buckets.where("a < id").select("a", F.col("id").alias("b")).distinct()
+    # The smallest id of a bucket is compared with all others here, so later comparisons do without it.
+    buckets = checkpoint(members.join(lowest, "band").where("a < id"))
+    pairs = buckets.select("a", F.col("id").alias("b")).distinct()
     tried = checkpoint(_promising(pairs, nodes, percent))
     groups = connected_components(_confirmed(tried, texts, width, percent))
     for partners in (FIRST_PARTNERS, None):
