op1_near_duplicates: hash words directly and build signatures in fewer steps

Symptom: Reading texts into signatures was the slowest stage, most of it CPU time of Python workers.
Evidence: In a profile of 6,000 documents, looking up kept word hashes took 227 of 874 us a text and hashing the words anew 115; np.unique took 81 us and a sort with a comparison of neighbours 15.
Fix: Word hashes are no longer kept, shingles are sorted in place, and the bits of a signature are packed in one call. All values stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1064 -> 632 s, shuffle 1.43 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 27 -> 18 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 8641 -> 3607 s, shuffle 19.74 -> 17.37 GB, spill 0.00 -> 0.00 GB, read 24.18 -> 24.18 GB, longest task 81 -> 39 s, peak JVM execution memory of a task 371 -> 371 MB; with hot keys, at 0.6 GB of input CPU 1171 -> 1086 s, shuffle 2.35 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 587 -> 587 MB.

@@ -61,8 +61,8 @@ def minima(shingles: np.ndarray) -> np.ndarray:
 def pack(low: np.ndarray) -> np.ndarray:
     """The low bits of all minima, one plane of 64-bit words per bit."""
     mixed = low ^ (low >> np.uint32(15))
-    planes = [np.packbits((mixed >> np.uint32(i)) & np.uint32(1)).view(np.int64) for i in range(BITS)]
-    return np.concatenate(planes)
+    bits = (mixed >> np.arange(BITS, dtype=np.uint32)[:, None]).astype(np.uint8) & 1
+    return np.packbits(bits, axis=1).view(np.int64).ravel()
 
 
 def band_keys(low: np.ndarray) -> np.ndarray:

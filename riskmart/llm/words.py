@@ -10,7 +10,6 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-_MAX_WORDS_KEPT = 200_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _HALF = np.uint64(32)
@@ -21,17 +20,14 @@ def split_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, computed once per word. Emptied when it grows large."""
+class WordHashes:
+    """64-bit hashes of words.
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= _MAX_WORDS_KEPT:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
+    They are not kept: in texts of many languages, finding a word again takes longer than hashing it.
+    """
 
     def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
@@ -49,4 +45,5 @@ def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
         mixed ^= mixed >> _HALF
     mixed *= _MIX
     mixed ^= mixed >> _HALF
-    return np.unique(mixed)
+    mixed.sort()
+    return mixed[np.append(True, mixed[1:] != mixed[:-1])]  # several times faster than np.unique on short texts
